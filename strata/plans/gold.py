@@ -80,6 +80,18 @@ class Star:
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
+    customer_rows: int
+    product_rows: int
+
+    def with_customers(self, cols: list[str], how: str = "left") -> DataFrame:
+        """Fact rows joined to customer attributes on the surrogate key."""
+        side = self.dim_customers.select("customer_key", *cols)
+        return self.fact_sales.join(joins.bounded_broadcast(side, self.customer_rows), "customer_key", how)
+
+    def with_products(self, cols: list[str], how: str = "left") -> DataFrame:
+        """Fact rows joined to product attributes on the surrogate key."""
+        side = self.dim_products.select("product_key", *cols)
+        return self.fact_sales.join(joins.bounded_broadcast(side, self.product_rows), "product_key", how)
 
     def publish(self) -> None:
         """Publish the three star-schema views."""
@@ -93,15 +105,17 @@ def build_star(cleaned: dict[str, DataFrame]) -> Star:
     dim_customers = materialize(build_dim_customers(
         cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]))
     dim_products = materialize(build_dim_products(cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]))
+    product_rows, customer_rows = dim_products.count(), dim_customers.count()
     fact = materialize(build_fact_sales(
         cleaned["crm_sales_details"], dim_products, dim_customers,
-        product_rows=dim_products.count(), customer_rows=dim_customers.count(),
+        product_rows=product_rows, customer_rows=customer_rows,
     ))
     return Star(
         customers=cleaned["crm_cust_info"], products=cleaned["crm_prd_info"], sales=cleaned["crm_sales_details"],
         demographics=cleaned["erp_cust_az12"], locations=cleaned["erp_loc_a101"],
         categories=cleaned["erp_px_cat_g1v2"],
         dim_customers=dim_customers, dim_products=dim_products, fact_sales=fact,
+        customer_rows=customer_rows, product_rows=product_rows,
     )
 
 
