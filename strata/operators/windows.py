@@ -134,3 +134,20 @@ def close_intervals(df: DataFrame, key: str, start: str, tie_break: Sequence[str
     across = F.col("_has_next").isNull() & F.col("_b_has") & same_key(F.col("_b_key"), F.col("_b_key_null"))
     next_start = F.when(inside, F.col("_next_start")).when(across, F.col("_b_start"))
     return joined.select(*df.columns, F.date_sub(next_start.cast("date"), 1).alias(end_out))
+
+
+def upsert_latest(current: DataFrame, delivery: DataFrame, keys: Sequence[str], newest: str) -> DataFrame:
+    """Merge delivered rows into a one-row-per-key table under the ``latest_per_key`` rule.
+
+    Keys absent from the delivery keep their row untouched; for delivered keys the
+    stored row and the delivered rows compete. The rule is a minimum over a total
+    order, so merging equals recomputing over all rows, and applying the same
+    delivery again changes nothing.
+    """
+    delivered = delivery.select(*current.columns)
+    for k in keys:
+        delivered = delivered.where(F.col(k).isNotNull())
+    touched = delivered.select(*keys).distinct()
+    untouched = current.join(touched, list(keys), "left_anti")
+    contested = current.join(touched, list(keys), "left_semi").unionByName(delivered)
+    return untouched.unionByName(latest_per_key(contested, keys, newest))

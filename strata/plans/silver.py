@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import AS_OF
 from ..functions import codes
 from ..operators import cleanse, windows
-from ..schemas import CLEAN
+from ..schemas import CLEAN, RAW
 from ..sources.raw import read_raw
 from ..sources.store import TableStore, new_run_id
 
@@ -89,6 +89,11 @@ CLEANERS = {
 }
 
 
+def conform_raw(df: DataFrame, table: str) -> DataFrame:
+    """A raw table given its declared columns, order and types."""
+    return cleanse.conform_schema(df, RAW[table])
+
+
 def cleaned(spark: SparkSession, raw_dir: str, table: str, as_of: str = AS_OF) -> DataFrame:
     """The cleaned form of one raw table, unwritten."""
     return CLEANERS[table](read_raw(spark, raw_dir, table), as_of)

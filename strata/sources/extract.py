@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from ..schemas import EXTRACT_PREFIX, MAX_STRING_LENGTH, RAW
 
-_INTEGER = r"^-?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Absolute anchors: Java's ``$`` would also match before a trailing carriage return.
+_INTEGER = r"\A-?[0-9]+\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _field(dtype: T.DataType, raw: Column) -> tuple[Column, Column]:
@@ -77,3 +78,47 @@ def extract_rejects(lines: DataFrame) -> DataFrame:
 def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/extract_lines.parquet")
 
+
+
+# --- reference SQL (DuckDB dialect) over the extract_lines table ---------------
+
+
+def _duckdb_field(dtype: T.DataType, f: str) -> tuple[str, str]:
+    """(typed value, is valid) of one non-empty field expression ``f``."""
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        sql_type = "BIGINT" if isinstance(dtype, T.LongType) else "INTEGER"
+        return (f"TRY_CAST({f} AS {sql_type})",
+                f"(regexp_full_match({f}, '-?[0-9]+') AND TRY_CAST({f} AS {sql_type}) IS NOT NULL)")
+    if isinstance(dtype, (T.DateType, T.TimestampNTZType)):
+        day = f"CAST(try_strptime({f}, '%Y-%m-%d') AS DATE)"
+        value = f"CAST({day} AS TIMESTAMP)" if isinstance(dtype, T.TimestampNTZType) else day
+        return value, f"(regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {day} IS NOT NULL)"
+    return f, f"length({f}) <= {MAX_STRING_LENGTH}"
+
+
+def _duckdb_classified(table: str) -> tuple[str, str, list[str]]:
+    """(FROM clause over the family's data lines, validity predicate, typed select list)."""
+    schema = RAW[table]
+    source = (f"(SELECT file_name, line_no, line, string_split(line, ',') AS f FROM extract_lines "
+              f"WHERE starts_with(file_name, '{EXTRACT_PREFIX[table]}') AND line_no <> 1 AND line <> '') s")
+    valid, typed = [f"len(f) = {len(schema.fields)}"], []
+    for i, field in enumerate(schema.fields, start=1):
+        raw = f"nullif(f[{i}], '')"
+        value, ok = _duckdb_field(field.dataType, raw)
+        typed.append(f"{value} AS {field.name}")
+        valid.append(f"({raw} IS NULL OR {ok})")
+    return source, " AND ".join(valid), typed
+
+
+def parsed_extract_sql(table: str) -> str:
+    source, valid, typed = _duckdb_classified(table)
+    return (f"SELECT file_name AS source_file, line_no AS source_line, {', '.join(typed)} "
+            f"FROM {source} WHERE {valid}")
+
+
+def rejected_lines_sql() -> str:
+    parts = []
+    for table in RAW:
+        source, valid, _ = _duckdb_classified(table)
+        parts.append(f"SELECT file_name, line_no, line FROM {source} WHERE NOT coalesce({valid}, false)")
+    return "\nUNION ALL\n".join(parts)

@@ -67,6 +67,20 @@ class TableStore:
         self._publish(layer, table, run_id, path, rows)
         return Written(layer, table, path, rows, time.monotonic() - started)
 
+    def write_part(self, layer: str, table: str, part_col: str, part_value: str, df: DataFrame, run_id: str) -> int:
+        """Write one part of a table version (``part_col=part_value``); publish with ``publish_parts``."""
+        path = f"{self.root}/{layer}/{table}/v={run_id}/{part_col}={part_value}"
+        obs = Observation(f"{layer}.{table}.{part_value}.{run_id}")
+        try:
+            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        except Exception as exc:
+            raise RuntimeError(f"load of {layer}.{table} ({part_value}) failed: {exc}") from exc
+        return int(obs.get["rows"])
+
+    def publish_parts(self, layer: str, table: str, run_id: str, rows: int) -> None:
+        """Publish a table version whose parts have all been written."""
+        self._publish(layer, table, run_id, f"{self.root}/{layer}/{table}/v={run_id}", rows)
+
     def _publish(self, layer: str, table: str, version: str, path: str, rows: int) -> None:
         record = self.spark.createDataFrame(
             [(layer, table, version, path, rows)],
