@@ -148,6 +148,7 @@ def upsert_latest(current: DataFrame, delivery: DataFrame, keys: Sequence[str],
     for k in keys:
         delivered = delivered.where(F.col(k).isNotNull())
     touched = delivered.select(*keys).distinct()
-    untouched = current.join(touched, list(keys), "left_anti")
-    contested = current.join(touched, list(keys), "left_semi").unionByName(delivered)
-    return untouched.unionByName(latest_per_key(contested, keys, newest))
+    cols = current.columns
+    untouched = current.join(touched, list(keys), "left_anti").select(*cols)
+    contested = current.join(touched, list(keys), "left_semi").select(*cols).unionByName(delivered)
+    return untouched.unionByName(latest_per_key(contested, keys, newest)).select(*cols)

@@ -401,3 +401,9 @@ SELECT f.* FROM fact_sales f
 WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = f.product_key)
    OR NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key)
 """)
+
+# Rows each standard check returns.
+QUALITY_CHECK_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({globals()[name.upper() + '_SQL']}) q) AS result_rows"
+    for name in SUITE
+)

@@ -16,8 +16,14 @@ from ..functions.dates import as_of_date, completed_years, month_start
 from ..operators import joins
 from .gold import star_schema, star_sql
 
-_SUM_SALES = F.sum("sales_amount").alias("total_sales")
-_LINES = F.count(F.lit(1)).alias("line_count")
+
+
+def _total_sales() -> F.Column:
+    return F.sum("sales_amount").alias("total_sales")
+
+
+def _lines() -> F.Column:
+    return F.count(F.lit(1)).alias("line_count")
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -28,8 +34,8 @@ def sales_by_month(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> Dat
     """Orders, lines, units and revenue per calendar month of the order date."""
     fact = star_schema(spark, raw_dir, as_of).fact_sales
     return fact.groupBy(month_start(F.col("order_date")).alias("month_start")).agg(
-        F.count_distinct("order_number").alias("order_count"), _LINES,
-        F.sum("quantity").alias("total_quantity"), _SUM_SALES,
+        F.count_distinct("order_number").alias("order_count"), _lines(),
+        F.sum("quantity").alias("total_quantity"), _total_sales(),
     )
 
 
@@ -37,21 +43,21 @@ def sales_by_country_year(spark: SparkSession, raw_dir: str, as_of: str = AS_OF)
     """Revenue and buying customers per customer country and order year."""
     rows = star_schema(spark, raw_dir, as_of).with_customers(["customer_id", "country"])
     return rows.groupBy("country", F.year("order_date").alias("order_year")).agg(
-        F.count_distinct("customer_id").alias("buyers"), _LINES, _SUM_SALES,
+        F.count_distinct("customer_id").alias("buyers"), _lines(), _total_sales(),
     )
 
 
 def sales_by_category(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Lines, units and revenue per product category and subcategory."""
     rows = star_schema(spark, raw_dir, as_of).with_products(["category", "subcategory"])
-    return rows.groupBy("category", "subcategory").agg(_LINES, F.sum("quantity").alias("total_quantity"), _SUM_SALES)
+    return rows.groupBy("category", "subcategory").agg(_lines(), F.sum("quantity").alias("total_quantity"), _total_sales())
 
 
 def top_customers_by_revenue(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, top: int = 10) -> DataFrame:
     """The customers with the highest total sales amount, ties to the smaller key."""
     star = star_schema(spark, raw_dir, as_of)
     totals = (star.fact_sales.where(F.col("customer_key").isNotNull())
-              .groupBy("customer_key").agg(_SUM_SALES, _LINES)
+              .groupBy("customer_key").agg(_total_sales(), _lines())
               .where(F.col("total_sales").isNotNull()))
     best = totals.orderBy(F.desc("total_sales"), F.asc("customer_key")).limit(top)
     ranked = best.withColumn("position", F.row_number().over(
@@ -65,7 +71,7 @@ def top_products_per_category(spark: SparkSession, raw_dir: str, as_of: str = AS
     """The best-selling products by revenue within each category, ties to the smaller key."""
     star = star_schema(spark, raw_dir, as_of)
     totals = (star.fact_sales.where(F.col("product_key").isNotNull())
-              .groupBy("product_key").agg(_SUM_SALES)
+              .groupBy("product_key").agg(_total_sales())
               .where(F.col("total_sales").isNotNull()))
     side = star.dim_products.select("product_key", "category", "product_number", "product_name")
     rows = totals.join(joins.bounded_broadcast(side, star.product_rows), "product_key")
@@ -78,7 +84,7 @@ def customer_order_summary(spark: SparkSession, raw_dir: str, as_of: str = AS_OF
     """Orders, lines, revenue and first and last order dates per customer."""
     fact = star_schema(spark, raw_dir, as_of).fact_sales
     return fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("order_count"), _LINES, _SUM_SALES,
+        F.count_distinct("order_number").alias("order_count"), _lines(), _total_sales(),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
     )
 
@@ -135,7 +141,7 @@ def sales_rollup_country_category(spark: SparkSession, raw_dir: str, as_of: str
         "product_key", "left")
     gid = F.grouping_id()
     level = F.when(gid == 0, "country_category").when(gid == 1, "country").otherwise("total")
-    out = rows.rollup("country", "category").agg(level.alias("level"), _LINES, _SUM_SALES)
+    out = rows.rollup("country", "category").agg(level.alias("level"), _lines(), _total_sales())
     return out.select("level", "country", "category", "line_count", "total_sales")
 
 
@@ -145,7 +151,7 @@ def gender_marital_sales_cube(spark: SparkSession, raw_dir: str, as_of: str = AS
     gid = F.grouping_id()
     level = (F.when(gid == 0, "gender_marital").when(gid == 1, "gender").when(gid == 2, "marital")
              .otherwise("total"))
-    out = rows.cube("gender", "marital_status").agg(level.alias("level"), _LINES, _SUM_SALES)
+    out = rows.cube("gender", "marital_status").agg(level.alias("level"), _lines(), _total_sales())
     return out.select("level", "gender", "marital_status", "line_count", "total_sales")
 
 
@@ -171,14 +177,14 @@ def customer_age_band_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_O
     for low, label in reversed(AGE_BANDS):
         band = band.when(age >= low, label)
     return rows.groupBy(band.otherwise("unknown").alias("age_band")).agg(
-        F.count_distinct("customer_id").alias("buyers"), _LINES, _SUM_SALES)
+        F.count_distinct("customer_id").alias("buyers"), _lines(), _total_sales())
 
 
 def order_totals(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """One row per sales order: lines, units, revenue, order date and customers."""
     fact = star_schema(spark, raw_dir, as_of).fact_sales
     return fact.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
-        _LINES, F.sum("quantity").alias("total_quantity"), _SUM_SALES,
+        _lines(), F.sum("quantity").alias("total_quantity"), _total_sales(),
         F.min("order_date").alias("order_date"), F.count_distinct("customer_key").alias("customer_count"),
     )
 
@@ -210,7 +216,7 @@ def daily_sales_moving_average(spark: SparkSession, raw_dir: str, as_of: str = A
     one row per day, so its size is bounded by the span, not by the data volume.
     """
     fact = _dated(star_schema(spark, raw_dir, as_of).fact_sales)
-    daily = fact.groupBy("order_date").agg(_LINES, F.sum("sales_amount").alias("_sales"))
+    daily = fact.groupBy("order_date").agg(_lines(), F.sum("sales_amount").alias("_sales"))
     calendar = fact.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("order_date"))
     days = calendar.join(daily, "order_date", "left").select(

@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) for the streaming jobs: what each holds once the whole table has arrived."""
+
+from __future__ import annotations
+
+from .gold import FACT_SALES_SQL
+from .silver import CLEAN_CUSTOMERS_SQL, CLEAN_SALES_SQL
+
+STREAM_SILVER_SALES_SQL = CLEAN_SALES_SQL
+STREAM_FACT_SALES_SQL = FACT_SALES_SQL
+STREAM_CUSTOMER_LATEST_SQL = CLEAN_CUSTOMERS_SQL
+STREAM_DEDUP_SALES_LINES_SQL = "SELECT DISTINCT * FROM crm_sales_details"
+STREAM_DAILY_SALES_TOTALS_SQL = f"""
+WITH silver_sales AS ({CLEAN_SALES_SQL})
+SELECT sls_order_dt AS order_date, count(*) AS line_count, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales
+FROM silver_sales GROUP BY 1
+"""

@@ -15,7 +15,7 @@ from .common import job_folder, raw_stream, run_to_end
 
 
 def stream_customer_latest(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
-                           file_glob: str | None = None) -> DataFrame:
+                           file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge each micro-batch of customer records into the current records by id; return the cleaned table.
 
     The chosen raw record per id is the state, kept as a table; a batch competes
@@ -37,7 +37,7 @@ def stream_customer_latest(spark: SparkSession, raw_dir: str, as_of: str = AS_OF
         store.write("customer_latest_records", table, records, run)
         store.write("customer_latest", table, clean_customers(store.read("customer_latest_records", table), as_of), run)
 
-    stream = raw_stream(spark, raw_dir, "crm_cust_info", file_glob)
+    stream = raw_stream(spark, raw_dir, "crm_cust_info", file_glob, max_files_per_trigger)
     query = (stream.writeStream.queryName("stream_customer_latest")
              .option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(merge)
              .trigger(availableNow=True).start())

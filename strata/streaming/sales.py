@@ -22,22 +22,22 @@ def _append_to_files(df: DataFrame, folder: str, name: str) -> None:
 
 
 def stream_silver_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
-                        file_glob: str | None = None) -> DataFrame:
+                        file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean sales lines as they arrive and append them to the cleaned sales table; return the table."""
     store = store or TableStore(spark)
     folder = job_folder(store, "silver_sales", raw_dir, file_glob)
-    lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob)
+    lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger)
     _append_to_files(clean_sales(lines, as_of), folder, "stream_silver_sales")
     return spark.read.parquet(f"{folder}/data")
 
 
 def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+                      file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Give arriving sales lines the current dimension keys and append them to the fact table."""
     store = store or TableStore(spark)
     star = gold.star_schema(spark, raw_dir, as_of)
     folder = job_folder(store, "fact_sales", raw_dir, file_glob)
-    lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob), as_of)
+    lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger), as_of)
     facts = gold.build_fact_sales(lines, star.dim_products, star.dim_customers,
                                   product_rows=star.product_rows, customer_rows=star.customer_rows)
     _append_to_files(facts, folder, "stream_fact_sales")
@@ -45,7 +45,7 @@ def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, sto
 
 
 def stream_dedup_sales_lines(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
-                             file_glob: str | None = None) -> DataFrame:
+                             file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each first-seen raw sales line (all nine columns compared) to a deduplicated table.
 
     The set of lines already seen is streaming state kept in the checkpoint, so a
@@ -54,13 +54,13 @@ def stream_dedup_sales_lines(spark: SparkSession, raw_dir: str, store: TableStor
     """
     store = store or TableStore(spark)
     folder = job_folder(store, "dedup_sales_lines", raw_dir, file_glob)
-    lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob)
+    lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger)
     _append_to_files(lines.dropDuplicates(), folder, "stream_dedup_sales_lines")
     return spark.read.parquet(f"{folder}/data")
 
 
 def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
-                              file_glob: str | None = None) -> DataFrame:
+                              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-order-date line counts, units and revenue of cleaned lines up to date as lines arrive.
 
     Totals are streaming state (one row per order date, NULL included) with no
@@ -70,7 +70,7 @@ def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS
     store = store or TableStore(spark)
     folder = job_folder(store, "daily_sales_totals", raw_dir, file_glob)
     table = folder.rsplit("/", 1)[1]
-    lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob), as_of)
+    lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger), as_of)
     totals = lines.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("sls_quantity").cast("long").alias("total_quantity"),
