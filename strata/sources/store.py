@@ -1,9 +1,10 @@
 """Layer tables that are replaced whole and stay readable if a load fails.
 
 Each write goes to a new version folder ``<root>/<layer>/<table>/v=<run>``; only
-after the write has committed is a one-row record appended to the publication log
-``<root>/_published``. Readers take the newest published version, so a failed or
-stopped load leaves the previous version in place and a rerun never appends to it.
+after the write has committed is a one-row record appended to the table's
+publication log ``<root>/_published/<layer>/<table>``. Readers take the newest
+published version, so a failed or stopped load leaves the previous version in
+place and a rerun never appends to it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_LOG_SCHEMA = "layer string, table_name string, version string, path string, row_count bigint, published_at timestamp"
+_LOG_SCHEMA = "version string, path string, row_count bigint, published_at timestamp"
 
 
 def new_run_id() -> str:
@@ -46,10 +47,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
+        self._known: dict[tuple[str, str], str] = {}
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_published"
+    def log_path(self, layer: str, table: str) -> str:
+        return f"{self.root}/_published/{layer}/{table}"
 
     def write(self, layer: str, table: str, df: DataFrame, run_id: str) -> Written:
         """Write a complete new version of ``layer.table`` and publish it; count rows while writing.
@@ -83,23 +84,21 @@ class TableStore:
 
     def _publish(self, layer: str, table: str, version: str, path: str, rows: int) -> None:
         record = self.spark.createDataFrame(
-            [(layer, table, version, path, rows)],
-            "layer string, table_name string, version string, path string, row_count bigint",
+            [(version, path, rows)], "version string, path string, row_count bigint",
         ).withColumn("published_at", F.current_timestamp())
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        record.coalesce(1).write.mode("append").parquet(self.log_path(layer, table))
+        self._known[(layer, table)] = path
 
-    def published(self) -> DataFrame:
-        """The newest published version of every table."""
+    def path_of(self, layer: str, table: str) -> str | None:
+        """Folder of the newest published version of ``layer.table``, or None."""
+        if (layer, table) in self._known:
+            return self._known[(layer, table)]
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path(layer, table))
+            row = log.agg(F.max(F.struct("version", "path")).alias("v")).first()
         except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-        newest = log.groupBy("layer", "table_name").agg(F.max(F.struct("version", "path", "row_count")).alias("v"))
-        return newest.select("layer", "table_name", "v.version", "v.path", "v.row_count")
-
-    def path_of(self, layer: str, table: str) -> str | None:
-        row = self.published().where((F.col("layer") == layer) & (F.col("table_name") == table)).first()
-        return row.path if row else None
+            return None
+        return row.v.path if row and row.v else None
 
     def read(self, layer: str, table: str) -> DataFrame:
         path = self.path_of(layer, table)
