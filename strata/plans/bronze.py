@@ -1,7 +1,8 @@
 """Raw load: delivered extract files to the six raw tables, with rejected lines kept aside.
 
 Each table's lines are classified once (the classification is persisted while its
-valid rows and its rejects are written) and the file-name filter reaches the scan.
+valid rows and its rejects are written), the file-name filter reaches the scan,
+and the six tables load concurrently.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import RAW, RAW_TABLES
 from ..sources import extract
-from ..sources.store import TableStore, new_run_id
+from ..sources.store import TableStore, new_run_id, run_concurrently
 
 REJECTS_TABLE = "extract_rejects"
 
@@ -58,22 +59,28 @@ def extract_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     return extract.extract_rejects(extract.read_extract_lines(spark, raw_dir))
 
 
+def _load_one(lines: DataFrame, table: str, store: TableStore, run_id: str) -> tuple:
+    started = time.monotonic()
+    classified = extract.classify_lines(extract.lines_of(lines, table), RAW[table]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = classified.where("_valid").select(*[f.name for f in RAW[table].fields])
+        written = store.write("bronze", table, rows, run_id)
+        rejected = classified.where(~F.col("_valid")).select("file_name", "line_no", "line")
+        n_rejected = store.write_part("bronze", REJECTS_TABLE, "table_name", table, rejected, run_id)
+    finally:
+        classified.unpersist()
+    return table, written.row_count, n_rejected, time.monotonic() - started
+
+
 def load_extracts(spark: SparkSession, lines: DataFrame, store: TableStore, run_id: str) -> list[tuple]:
-    """Write the six raw tables and the rejects table from extract lines; one report row per table."""
-    report, rejects_by_table = [], {}
-    for table in RAW_TABLES:
-        started = time.monotonic()
-        classified = extract.classify_lines(extract.lines_of(lines, table), RAW[table]).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = classified.where("_valid").select(*[f.name for f in RAW[table].fields])
-            written = store.write("bronze", table, rows, run_id)
-            rejected = classified.where(~F.col("_valid")).select("file_name", "line_no", "line")
-            rejects_by_table[table] = rejected
-            n_rejected = store.write_part("bronze", REJECTS_TABLE, "table_name", table, rejected, run_id)
-        finally:
-            classified.unpersist()
-        report.append((table, written.row_count, n_rejected, time.monotonic() - started))
+    """Write the six raw tables and the rejects table from extract lines; one report row per table.
+
+    The six tables are independent and load concurrently; each table's lines are
+    classified once and kept while its rows and its rejects are written.
+    """
+    tasks = [(t, (lambda t=t: _load_one(lines, t, store, run_id))) for t in RAW_TABLES]
+    report = run_concurrently(tasks)
     store.publish_parts("bronze", REJECTS_TABLE, run_id, sum(r[2] for r in report))
     return report
 

@@ -240,12 +240,9 @@ SUITE = {
 def quality_check_suite(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run the standard checks, keep each one's rows in the store and report how many each returned."""
     store = store or TableStore(spark)
-    run = new_run_id()
-    results = []
-    for name, check in SUITE.items():
-        written = store.write("quality", name, check(spark, raw_dir), run)
-        results.append((name, written.row_count))
-    return spark.createDataFrame(results, "check_name string, result_rows bigint")
+    planned = {name: check(spark, raw_dir) for name, check in SUITE.items()}
+    written = store.write_all("quality", planned, new_run_id())
+    return spark.createDataFrame([(w.table_name, w.row_count) for w in written], "check_name string, result_rows bigint")
 
 
 # --- reference SQL (DuckDB dialect) over the raw tables -----------------------

@@ -48,7 +48,7 @@ def customer_rfm_scores(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -
 
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, k: int = 4,
-                             seed: int = 7, max_iter: int = 50) -> DataFrame:
+                             seed: int = 7, max_iter: int = 40) -> DataFrame:
     """Segment buying customers by k-means on standardised recency, frequency and log spend.
 
     Lloyd iterations run until the centres move less than the tolerance; the
@@ -61,7 +61,7 @@ def customer_segments_kmeans(spark: SparkSession, raw_dir: str, as_of: str = AS_
     feats = measures.withColumn("_log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")))
     vec = VectorAssembler(inputCols=["recency_days", "frequency", "_log_monetary"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="_features",
                    predictionCol="_cluster").fit(scaled)
     assigned = model.transform(scaled).select("customer_key", "recency_days", "frequency", "monetary", "_cluster")
     order = assigned.groupBy("_cluster").agg(F.avg("monetary").alias("_spend"))

@@ -24,12 +24,8 @@ def load_silver_tables(spark: SparkSession, raw: dict[str, DataFrame], store: Ta
                        as_of: str = AS_OF) -> list[tuple]:
     """Check the raw schemas, then refresh the six cleaned tables with one shared load time."""
     require_conformance(schema_conformance(spark, {t: raw[t].schema for t in RAW_TABLES}))
-    report = []
-    for table in RAW_TABLES:
-        cleaned = silver.CLEANERS[table](silver.conform_raw(raw[table], table), as_of)
-        written = store.write("silver", table, cleaned, run_id)
-        report.append((table, written.row_count, written.seconds))
-    return report
+    cleaned = {t: silver.CLEANERS[t](silver.conform_raw(raw[t], t), as_of) for t in RAW_TABLES}
+    return [(w.table_name, w.row_count, w.seconds) for w in store.write_all("silver", cleaned, run_id)]
 
 
 def load_silver(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:

@@ -21,31 +21,67 @@ _INTEGER = r"\A-?[0-9]+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _field(dtype: T.DataType, raw: Column) -> tuple[Column, Column]:
-    """(typed value, is valid) for one non-NULL raw field text."""
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.LongType):
+        return "bigint"
+    if isinstance(dtype, T.IntegerType):
+        return "int"
+    if isinstance(dtype, (T.DateType, T.TimestampNTZType)):
+        return "date"
+    return "string"
+
+
+def _field_ok(kind: Column, raw: Column) -> Column:
+    """Whether one non-empty field text parses as its kind."""
+    return (
+        F.when(kind == "string", F.length(raw) <= MAX_STRING_LENGTH)
+        .when(kind == "bigint", raw.rlike(_INTEGER) & raw.try_cast("bigint").isNotNull())
+        .when(kind == "int", raw.rlike(_INTEGER) & raw.try_cast("int").isNotNull())
+        .when(kind == "date", raw.rlike(_ISO_DATE) & F.try_to_date(raw, "yyyy-MM-dd").isNotNull())
+        .otherwise(F.lit(False))
+    )
+
+
+def _typed(dtype: T.DataType, text: Column) -> Column:
+    """The typed value of a field text already known to be valid (NULL when empty)."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        value = F.when(raw.rlike(_INTEGER), raw.try_cast(dtype))
-        return value, value.isNotNull()
+        return text.try_cast(dtype)
     if isinstance(dtype, (T.DateType, T.TimestampNTZType)):
-        day = F.when(raw.rlike(_ISO_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
-        value = day.cast(dtype) if isinstance(dtype, T.TimestampNTZType) else day
-        return value, day.isNotNull()
-    return raw, F.length(raw) <= MAX_STRING_LENGTH
+        day = F.try_to_date(text, "yyyy-MM-dd")
+        return day.cast(dtype) if isinstance(dtype, T.TimestampNTZType) else day
+    return text
+
+
+def line_is_valid(line: Column, schema: T.StructType) -> Column:
+    """Exactly the declared number of fields, each empty or parsing as its declared type.
+
+    Written as one ``forall`` over the fields zipped with their kinds, so the line is
+    split once even where the optimizer moves this predicate into the scan stage.
+    """
+    kinds = F.array(*[F.lit(_kind(f.dataType)) for f in schema.fields])
+    pairs = F.arrays_zip(F.split(line, ",", -1).alias("text"), kinds.alias("kind"))
+    return F.forall(pairs, lambda x: x["kind"].isNotNull() & x["text"].isNotNull()
+                    & ((x["text"] == "") | _field_ok(x["kind"], x["text"])))
 
 
 def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Data lines with ``_valid`` and the typed fields; headers and empty lines removed."""
+    """Data lines with ``_valid`` and the typed fields; headers and empty lines removed.
+
+    Empty fields become NULL; typed values are only meaningful where ``_valid``.
+    """
     n = len(schema.fields)
     data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    parts = F.split(F.col("line"), ",", -1)
-    typed, valid = [], F.size(parts) == n
-    for i, f in enumerate(schema.fields):
-        raw = F.get(parts, i)
-        text = F.when(raw != "", raw)
-        value, ok = _field(f.dataType, text)
-        typed.append(value.alias(f.name))
-        valid = valid & (text.isNull() | ok)
-    return data.select("file_name", "line_no", "line", F.coalesce(valid, F.lit(False)).alias("_valid"), *typed)
+    split = data.select("file_name", "line_no", "line", line_is_valid(F.col("line"), schema).alias("_valid"),
+                        F.split(F.col("line"), ",", -1).alias("_parts"))
+    fields = split.select(
+        "file_name", "line_no", "line", "_valid",
+        *[F.get(F.col("_parts"), i).alias(f"_f{i}") for i in range(n)],
+    )
+    return fields.select(
+        "file_name", "line_no", "line", "_valid",
+        *[_typed(f.dataType, F.when(F.col(f"_f{i}") != "", F.col(f"_f{i}"))).alias(f.name)
+          for i, f in enumerate(schema.fields)],
+    )
 
 
 def lines_of(lines: DataFrame, table: str) -> DataFrame:

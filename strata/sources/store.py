@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,23 @@ from pyspark.sql import functions as F
 _LOG_SCHEMA = "version string, path string, row_count bigint, published_at timestamp"
 
 
+# Independent tables written at the same time; Spark runs their jobs side by side.
+DEFAULT_CONCURRENT_WRITES = 6
+
+
+def run_concurrently(tasks: list[tuple[str, Callable[[], object]]], workers: int = DEFAULT_CONCURRENT_WRITES) -> list:
+    """Run independent write tasks on driver threads; results in task order.
+
+    If any fails, the error of the first failing task in task order is raised, so
+    the message names that table.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = [pool.submit(fn) for _, fn in tasks]
+        for f in futures:
+            f.exception()
+    return [f.result() for f in futures]
+
+
 def new_run_id() -> str:
     """Sortable, unique id of one load run."""
     now = time.time_ns()
@@ -68,6 +87,12 @@ class TableStore:
         self._publish(layer, table, run_id, path, rows)
         return Written(layer, table, path, rows, time.monotonic() - started)
 
+    def write_all(self, layer: str, tables: dict[str, DataFrame], run_id: str,
+                  workers: int = DEFAULT_CONCURRENT_WRITES) -> list[Written]:
+        """Write several independent tables of one layer concurrently; each is published when complete."""
+        tasks = [(name, (lambda n=name, d=df: self.write(layer, n, d, run_id))) for name, df in tables.items()]
+        return run_concurrently(tasks, workers)
+
     def write_part(self, layer: str, table: str, part_col: str, part_value: str, df: DataFrame, run_id: str) -> int:
         """Write one part of a table version (``part_col=part_value``); publish with ``publish_parts``."""
         path = f"{self.root}/{layer}/{table}/v={run_id}/{part_col}={part_value}"
