@@ -158,3 +158,35 @@ def rejected_lines_sql() -> str:
         source, valid, _ = _duckdb_classified(table)
         parts.append(f"SELECT file_name, line_no, line FROM {source} WHERE NOT coalesce({valid}, false)")
     return "\nUNION ALL\n".join(parts)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as extract lines (``file_name``, ``line_no``, ``line``).
+
+    ``file_name`` is the file's folder and name (``source_crm/cust_info.csv``); only
+    ``\\n`` ends a line, so carriage returns stay in the text. Files are read in
+    splits by many tasks: each line's position within its split comes from the
+    row id, and each split's offset within its file from a table of one row per
+    split, so no file has to pass through a single task.
+    """
+    from pyspark.sql import Window
+
+    from ..session import materialize
+
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    staged = materialize(raw)
+    splits = staged.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first",
+                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = staged.join(offsets, ["_path", "_block"])
+    return numbered.select(
+        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )
