@@ -17,6 +17,7 @@ from ..session import materialize
 
 _BUCKET = "_range_bucket"
 _POS = "_range_pos"
+_SALT = "_range_salt"
 
 
 def _descending_key(df: DataFrame, col: str) -> Column:
@@ -25,8 +26,10 @@ def _descending_key(df: DataFrame, col: str) -> Column:
     c = F.col(col)
     if isinstance(dtype, T.DateType):
         return -F.unix_date(c)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.TimestampNTZType):
+        return -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(c)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return -c.cast("decimal(21,0)")
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
@@ -61,14 +64,18 @@ def stage_by_range(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
     Adds the partition index and a position that rises along the order inside each
     partition, then checkpoints, because range bounds are sampled and the callers
-    read the same partitions more than once.
+    read the same partitions more than once. A random last sort key spreads rows
+    that tie on the whole order (copies) over several partitions; ``order`` should
+    be total apart from such copies, which are interchangeable.
     """
-    sort = _order_columns(order)
+    sort = _order_columns(order) + [F.col(_SALT).asc()]
     staged = (
-        df.repartitionByRange(*sort)
+        df.withColumn(_SALT, F.rand(17))
+        .repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn(_BUCKET, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .drop(_SALT)
     )
     return materialize(staged)
 

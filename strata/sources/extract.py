@@ -190,3 +190,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
+
+
+def ingest_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejected lines of one raw table's CSV extract files under ``path``."""
+    lines = read_text_lines(spark, path)
+    classified = classify_lines(lines_of(lines, table), RAW[table])
+    rows = classified.where("_valid").select(*[f.name for f in RAW[table].fields])
+    return rows, classified.where(~F.col("_valid")).select("file_name", "line_no", "line")

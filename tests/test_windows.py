@@ -86,3 +86,26 @@ def test_upsert_latest_equals_recompute(spark):
     want = windows.latest_per_key(df, ["k"], "d")
     as_set = lambda x: sorted(map(tuple, x.collect()), key=repr)
     assert as_set(merged) == as_set(want) == as_set(again)
+
+
+def test_copies_spread_and_numbered(spark):
+    """A group of identical rows holding a third of the table is split over partitions and numbered 1..N."""
+    rows = [(1, "same")] * 2000 + [(i, f"v{i}") for i in range(4000)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        staged = windows.stage_by_range(df, ["a", "b"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    biggest = staged.groupBy("_range_bucket").count().agg(F.max("count")).first()[0]
+    assert biggest < 2000
+    keys = sorted(r.sk for r in windows.assign_surrogate_keys(df, "sk", ["a", "b"]).collect())
+    assert keys == list(range(1, 6001))
+
+
+def test_latest_per_key_on_timestamps(spark):
+    rows = [(1, dt.datetime(2024, 3, 31, 2, 30), "x"), (1, dt.datetime(2024, 3, 31, 3, 30), "y"),
+            (2, None, "a"), (2, dt.datetime(2020, 1, 1, 0, 0, 0, 5), "b")]
+    df = spark.createDataFrame(rows, "id int, t timestamp_ntz, v string")
+    got = {r.id: r.v for r in windows.latest_per_key(df, ["id"], "t").collect()}
+    assert got == {1: "y", 2: "b"}
