@@ -7,8 +7,6 @@ and a rerun replaces tables rather than appending to them.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import AS_OF
@@ -60,14 +58,12 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, sto
     """Raw load from the extract files in ``raw_dir``, cleaning load, star-schema build; report table sizes."""
     store = store or TableStore(spark)
     run_id = new_run_id()
-    started = time.monotonic()
     loaded = bronze.load_extracts(spark, extract.read_extract_lines(spark, raw_dir), store, run_id)
     raw = {t: store.read("bronze", t) for t in RAW_TABLES}
     cleaned = load_silver_tables(spark, raw, store, run_id, as_of)
     built = build_gold(store, run_id)
     rows = ([("bronze", t, n) for t, n, _, _ in loaded] + [("silver", t, n) for t, n, _ in cleaned]
             + [("gold", t, n) for t, n in built])
-    spark.sparkContext.setJobDescription(f"refresh_warehouse finished in {time.monotonic() - started:.1f}s")
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 

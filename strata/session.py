@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings that suit the warehouse jobs at any scale: runtime re-planning, skew
-# splitting for the fact joins and UTC so no date shifts with the host's zone.
+# splitting for the fact joins, UTC so no date shifts with the host's zone, and an
+# off-heap state store for streams whose state grows with the data.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
