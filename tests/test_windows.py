@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def sample_rows(seed, n=3000):
 SCHEMA = "id int, k string, d date, s string, v int"
 
 
+@pytest.fixture(autouse=True)
+def many_range_partitions(spark):
+    """Keep small inputs spread over many range partitions so partition boundaries are exercised."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_assign_surrogate_keys_matches_row_number(spark):
     df = spark.createDataFrame(sample_rows(1), SCHEMA).repartition(7)
     order = ["k", "d", "id", "s", "v"]
@@ -47,6 +59,8 @@ def test_surrogate_keys_stable_under_partitioning(spark):
 def test_close_intervals_matches_lead(spark):
     df = spark.createDataFrame(sample_rows(3), SCHEMA).repartition(5)
     got = windows.close_intervals(df, key="k", start="d", tie_break=["id", "s", "v"], end_out="end")
+    buckets = windows.stage_by_range(df, ["k", "d", "id", "s", "v"]).select("_range_bucket").distinct().count()
+    assert buckets > 8
     w = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ["d", "id", "s", "v"]])
     want = df.withColumn("end", F.date_sub(F.lead("d").over(w), 1))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
@@ -92,11 +106,7 @@ def test_copies_spread_and_numbered(spark):
     """A group of identical rows holding a third of the table is split over partitions and numbered 1..N."""
     rows = [(1, "same")] * 2000 + [(i, f"v{i}") for i in range(4000)]
     df = spark.createDataFrame(rows, "a int, b string").repartition(4)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        staged = windows.stage_by_range(df, ["a", "b"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    staged = windows.stage_by_range(df, ["a", "b"])
     biggest = staged.groupBy("_range_bucket").count().agg(F.max("count")).first()[0]
     assert biggest < 2000
     keys = sorted(r.sk for r in windows.assign_surrogate_keys(df, "sk", ["a", "b"]).collect())
