@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the warehouse jobs at any scale: runtime re-planning, skew
 # splitting for the fact joins, UTC so no date shifts with the host's zone, and an
@@ -44,7 +46,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df):
-    """Cut lineage with a reliable checkpoint so every reader sees the same rows."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the checkpoint folder and reading it back.
+
+    Every reader then sees the same rows, a lost executor costs a re-read instead of
+    a recomputation, and later queries get column pruning and filter pushdown. The
+    table is written once, in one pass; each call gets its own folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/strata-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

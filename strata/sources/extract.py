@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import parse_iso_date
 from ..schemas import EXTRACT_PREFIX, MAX_STRING_LENGTH, RAW
 
 # Absolute anchors: Java's ``$`` would also match before a trailing carriage return.
@@ -37,7 +38,7 @@ def _field_ok(kind: Column, raw: Column) -> Column:
         F.when(kind == "string", F.length(raw) <= MAX_STRING_LENGTH)
         .when(kind == "bigint", raw.rlike(_INTEGER) & raw.try_cast("bigint").isNotNull())
         .when(kind == "int", raw.rlike(_INTEGER) & raw.try_cast("int").isNotNull())
-        .when(kind == "date", raw.rlike(_ISO_DATE) & F.try_to_date(raw, "yyyy-MM-dd").isNotNull())
+        .when(kind == "date", raw.rlike(_ISO_DATE) & parse_iso_date(raw).isNotNull())
         .otherwise(F.lit(False))
     )
 
@@ -47,7 +48,7 @@ def _typed(dtype: T.DataType, text: Column) -> Column:
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return text.try_cast(dtype)
     if isinstance(dtype, (T.DateType, T.TimestampNTZType)):
-        day = F.try_to_date(text, "yyyy-MM-dd")
+        day = parse_iso_date(text)
         return day.cast(dtype) if isinstance(dtype, T.TimestampNTZType) else day
     return text
 

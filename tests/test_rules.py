@@ -124,3 +124,11 @@ def test_money_disagrees_null(spark):
     df = spark.createDataFrame([(10, 1, None), (10, 1, 10)], "s int, q int, p int")
     got = col_values(df.select(money.disagrees(F.col("s"), F.col("q"), F.col("p"))), 0)
     assert got == [True, False]
+
+
+def test_iso_dates_never_raise(spark):
+    from strata.functions.dates import parse_iso_date
+
+    df = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), ("abcd-ef-gh",), ("2024-13-01",), (None,), ("",)],
+                               "t string")
+    assert col_values(df.select(parse_iso_date(F.col("t"))), 0) == [dt.date(2024, 2, 29), None, None, None, None, None]
