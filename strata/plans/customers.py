@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from .. import AS_OF
 from ..functions.dates import as_of_date
 from ..operators import windows
+from ..session import materialize
 from .gold import star_schema, star_sql
 
 
@@ -53,11 +54,12 @@ def customer_segments_kmeans(spark: SparkSession, raw_dir: str, as_of: str = AS_
 
     Lloyd iterations run until the centres move less than the tolerance; the
     segment number is ordered by mean spend, 1 being the highest-spending segment.
+    The per-customer measures are materialised first, since every iteration reads them.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    measures = rfm_measures(star_schema(spark, raw_dir, as_of).fact_sales, as_of)
+    measures = materialize(rfm_measures(star_schema(spark, raw_dir, as_of).fact_sales, as_of))
     feats = measures.withColumn("_log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")))
     vec = VectorAssembler(inputCols=["recency_days", "frequency", "_log_monetary"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
