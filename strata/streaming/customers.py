@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import AS_OF
 from ..operators import windows
 from ..plans.delivery import current_customer_records
-from ..plans.silver import clean_customers
+from ..plans.silver import CLEAN_CUSTOMERS_SQL, clean_customers
 from ..sources.store import TableStore
 from .common import job_folder, raw_stream, run_to_end
 
@@ -43,3 +43,7 @@ def stream_customer_latest(spark: SparkSession, raw_dir: str, as_of: str = AS_OF
              .trigger(availableNow=True).start())
     run_to_end(query)
     return store.read("customer_latest", table)
+
+
+# Reference SQL (DuckDB dialect): the cleaned customers once the whole raw table has arrived.
+STREAM_CUSTOMER_LATEST_SQL = CLEAN_CUSTOMERS_SQL

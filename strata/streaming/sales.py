@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from .. import AS_OF
 from ..plans import gold
-from ..plans.silver import clean_sales
+from ..plans.gold import FACT_SALES_SQL
+from ..plans.silver import CLEAN_SALES_SQL, clean_sales
 from ..sources.store import TableStore
 from .common import job_folder, raw_stream, run_to_end
 
@@ -92,3 +93,15 @@ def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS
              .trigger(availableNow=True).start())
     run_to_end(query)
     return store.read("daily_sales_totals", table)
+
+
+# Reference SQL (DuckDB dialect): what each table holds once the whole raw table has arrived.
+STREAM_SILVER_SALES_SQL = CLEAN_SALES_SQL
+STREAM_FACT_SALES_SQL = FACT_SALES_SQL
+STREAM_DEDUP_SALES_LINES_SQL = "SELECT DISTINCT * FROM crm_sales_details"
+STREAM_DAILY_SALES_TOTALS_SQL = f"""
+WITH silver_sales AS ({CLEAN_SALES_SQL})
+SELECT sls_order_dt AS order_date, count(*) AS line_count, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales
+FROM silver_sales GROUP BY 1
+"""

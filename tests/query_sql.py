@@ -1,6 +1,6 @@
 """Every query that has reference SQL, with that SQL."""
 
-from strata.plans import bronze, checks, customers, delivery, gold, history, reports, silver, stream_sql, warehouse
+from strata.plans import bronze, checks, customers, delivery, gold, history, reports, silver, warehouse
 from strata.streaming import customers as stream_customers
 from strata.streaming import sales as stream_sales
 
@@ -40,9 +40,9 @@ QUERIES.update({
     "silver_demographics": (silver.silver_demographics, silver.CLEAN_DEMOGRAPHICS_SQL),
     "silver_locations": (silver.silver_locations, silver.CLEAN_LOCATIONS_SQL),
     "silver_categories": (silver.silver_categories, silver.COPY_CATEGORIES_SQL),
-    "stream_silver_sales": (stream_sales.stream_silver_sales, stream_sql.STREAM_SILVER_SALES_SQL),
-    "stream_fact_sales": (stream_sales.stream_fact_sales, stream_sql.STREAM_FACT_SALES_SQL),
-    "stream_dedup_sales_lines": (stream_sales.stream_dedup_sales_lines, stream_sql.STREAM_DEDUP_SALES_LINES_SQL),
-    "stream_daily_sales_totals": (stream_sales.stream_daily_sales_totals, stream_sql.STREAM_DAILY_SALES_TOTALS_SQL),
-    "stream_customer_latest": (stream_customers.stream_customer_latest, stream_sql.STREAM_CUSTOMER_LATEST_SQL),
+    "stream_silver_sales": (stream_sales.stream_silver_sales, stream_sales.STREAM_SILVER_SALES_SQL),
+    "stream_fact_sales": (stream_sales.stream_fact_sales, stream_sales.STREAM_FACT_SALES_SQL),
+    "stream_dedup_sales_lines": (stream_sales.stream_dedup_sales_lines, stream_sales.STREAM_DEDUP_SALES_LINES_SQL),
+    "stream_daily_sales_totals": (stream_sales.stream_daily_sales_totals, stream_sales.STREAM_DAILY_SALES_TOTALS_SQL),
+    "stream_customer_latest": (stream_customers.stream_customer_latest, stream_customers.STREAM_CUSTOMER_LATEST_SQL),
 })
