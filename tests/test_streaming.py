@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch rules whatever the arrival order, and restarts neither lose nor repeat."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -62,3 +64,24 @@ def test_stream_customer_latest_in_batches(spark, sf001, tmp_path):
     out = customers.stream_customer_latest(spark, str(folder), store=store, file_glob="*.parquet",
                                            max_files_per_trigger=1)
     assert same_rows(out, silver.cleaned(spark, sf001, "crm_cust_info"))
+
+
+def test_restart_picks_up_new_files_only(spark, sf001, tmp_path):
+    """Half the files arrive, the job stops, the rest arrive; the restarted job adds exactly the new lines."""
+    staging = tmp_path / "all"
+    staging.mkdir()
+    split_table(sf001, "crm_sales_details", staging, 4)
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    files = sorted(os.listdir(staging))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    for name in files[:2]:
+        os.link(staging / name, arrivals / name)
+    first = sales.stream_dedup_sales_lines(spark, str(arrivals), store=store, file_glob="*.parquet").count()
+    for name in files[2:]:
+        os.link(staging / name, arrivals / name)
+    out = sales.stream_dedup_sales_lines(spark, str(arrivals), store=store, file_glob="*.parquet")
+    assert first < out.count()
+    assert same_rows(out, read_raw(spark, sf001, "crm_sales_details").distinct())
+    fact = sales.stream_silver_sales(spark, str(arrivals), store=store, file_glob="*.parquet")
+    assert same_rows(fact, silver.cleaned(spark, sf001, "crm_sales_details"))
