@@ -163,6 +163,25 @@ def customers_missing_erp_data(spark: SparkSession, raw_dir: str, as_of: str = A
     return out.where(F.col("missing_demographics") | F.col("missing_location")).drop("_k")
 
 
+def customer_erp_conflicts(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Cleaned customers whose ERP records disagree: several birth dates or several countries.
+
+    Repeated ERP records multiply dimension rows; this shows which customers carry
+    conflicting values rather than plain copies. Keys match ignoring letter case
+    and trailing spaces; NULL values are not counted.
+    """
+    star = gold.star_schema(spark, raw_dir, as_of)
+    births = star.demographics.groupBy(match_key(F.col("cid")).alias("_k")).agg(
+        F.count_distinct("bdate").alias("birthdates"))
+    countries = star.locations.groupBy(match_key(F.col("cid")).alias("_k")).agg(
+        F.count_distinct("cntry").alias("countries"))
+    out = (star.customers.select("cst_id", "cst_key", match_key(F.col("cst_key")).alias("_k"))
+           .join(births, "_k", "left").join(countries, "_k", "left"))
+    out = out.select("cst_id", "cst_key", F.coalesce("birthdates", F.lit(0)).alias("birthdates"),
+                     F.coalesce("countries", F.lit(0)).alias("countries"))
+    return out.where((F.col("birthdates") > 1) | (F.col("countries") > 1))
+
+
 # --- raw tables --------------------------------------------------------------
 
 
@@ -377,6 +396,17 @@ SELECT * FROM (
 WHERE missing_demographics OR missing_location
 """)
 
+CUSTOMER_ERP_CONFLICTS_SQL = star_sql("""
+SELECT * FROM (
+  SELECT c.cst_id, c.cst_key, coalesce(b.birthdates, 0) AS birthdates, coalesce(n.countries, 0) AS countries
+  FROM silver_customers c
+  LEFT JOIN (SELECT lower(rtrim(cid)) AS k, count(DISTINCT bdate) AS birthdates FROM silver_demographics GROUP BY 1) b
+    ON b.k = lower(rtrim(c.cst_key))
+  LEFT JOIN (SELECT lower(rtrim(cid)) AS k, count(DISTINCT cntry) AS countries FROM silver_locations GROUP BY 1) n
+    ON n.k = lower(rtrim(c.cst_key))) x
+WHERE birthdates > 1 OR countries > 1
+""")
+
 DIM_CUSTOMER_KEY_DUPLICATES_SQL = star_sql("""
 SELECT customer_key, count(*) AS duplicate_count FROM dim_customers GROUP BY customer_key HAVING count(*) > 1
 """)

@@ -11,7 +11,7 @@ _BY_CONSTANT = [
               "sales_date_order_violations", "inconsistent_sales_amounts", "sales_repair_preview",
               "repeated_sales_lines", "birthdate_out_of_range", "demographic_gender_mapping",
               "demographic_gender_labels", "location_country_mapping", "untrimmed_category_fields",
-              "maintenance_values", "customers_missing_erp_data", "dim_customer_key_duplicates",
+              "maintenance_values", "customers_missing_erp_data", "customer_erp_conflicts", "dim_customer_key_duplicates",
               "dim_product_key_duplicates", "dim_customer_id_duplicates", "dim_product_number_duplicates",
               "orphan_fact_sales", "quality_check_suite"]),
     (bronze, ["extract_parsed_customers", "extract_parsed_products", "extract_parsed_sales",
