@@ -1,9 +1,11 @@
 """Sales matched to the product version valid on the order date, and margins costed with it.
 
 The version lookup is an equi-join on the product number plus a range condition on
-the validity interval; the product side is broadcast when its measured size
-allows, and otherwise the join is a shuffle join whose skewed keys adaptive
-execution splits.
+the validity interval. When the product side's measured size allows, it is
+broadcast; otherwise each version is listed once per calendar year its interval
+touches and the join also matches on the order year, so a sale meets only the
+versions valid around its year however many versions its product has, and
+adaptive execution splits skewed product keys.
 """
 
 from __future__ import annotations
@@ -29,9 +31,19 @@ def versions_on_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
     ).withColumn("_sk", match_key(F.col("sls_prd_key")))
-    valid = ((F.col("_sk") == F.col("_pk")) & (F.col("prd_start_dt") <= F.col("order_date"))
-             & (F.col("prd_end_dt").isNull() | (F.col("order_date") <= F.col("prd_end_dt"))))
-    joined = lines.join(joins.bounded_broadcast(side), valid, "left")
+    in_interval = ((F.col("prd_start_dt") <= F.col("order_date"))
+                   & (F.col("prd_end_dt").isNull() | (F.col("order_date") <= F.col("prd_end_dt"))))
+    small = joins.bounded_broadcast(side)
+    if small is not side:
+        joined = lines.join(small, (F.col("_sk") == F.col("_pk")) & in_interval, "left")
+    else:
+        last = lines.agg(F.max("order_date")).scalar()
+        start_year = F.year("prd_start_dt")
+        end_year = F.year(F.coalesce(F.col("prd_end_dt"), F.lit(last).cast("date")))
+        yearly = side.where(end_year >= start_year).withColumn(
+            "_year", F.explode(F.sequence(start_year, end_year)))
+        joined = lines.withColumn("_oy", F.year("order_date")).join(
+            yearly, (F.col("_sk") == F.col("_pk")) & (F.col("_oy") == F.col("_year")) & in_interval, "left")
     return joined.select("order_number", "sls_prd_key", "sls_cust_id", "order_date", "sales_amount", "quantity",
                          "price", "product_id", "product_cost", "product_line", "category_id")
 

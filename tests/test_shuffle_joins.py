@@ -1,7 +1,7 @@
 """With broadcasting ruled out, the star schema still equals its SQL (the large-dimension path)."""
 
 from strata import testing
-from strata.plans import gold, silver
+from strata.plans import gold, history, silver
 from strata.schemas import RAW_TABLES
 
 
@@ -14,8 +14,10 @@ def test_star_without_broadcast(spark, sf001):
         star = gold.build_star(cleaned)
         fact = gold.build_fact_sales(star.sales, star.dim_products, star.dim_customers)
         assert "BroadcastHashJoin" not in fact._jdf.queryExecution().executedPlan().toString()
+        point_in_time = history.versions_on_order_date(star.sales, star.products)
         for df, sql in ((star.fact_sales, gold.FACT_SALES_SQL), (star.dim_customers, gold.DIM_CUSTOMERS_SQL),
-                        (star.dim_products, gold.DIM_PRODUCTS_SQL)):
+                        (star.dim_products, gold.DIM_PRODUCTS_SQL),
+                        (point_in_time, history.FACT_SALES_POINT_IN_TIME_SQL)):
             _, want = testing.rows_of_duckdb(sql, sf001, RAW_TABLES)
             extra, missing = testing.multiset_diff(testing.rows_of_spark(df), want)
             assert not extra and not missing
