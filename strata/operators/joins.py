@@ -45,17 +45,47 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None, limit_bytes: int |
     return F.broadcast(df) if n * estimated_row_bytes(df.schema) <= limit else df
 
 
+# Right-side rows per salted task above which a join key counts as hot.
+HOT_KEY_ROWS = 100_000
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``, with hot right-side keys split.
+
+    Adaptive execution can split only the preserved side of a left join, so keys
+    that hold many right-side rows are salted: their right rows are spread over
+    ceil(rows / ``hot_rows``) salts and the matching left rows are repeated once per
+    salt. Hot keys are found by a count pre-aggregated per partition; that table
+    has at most (right rows / ``hot_rows``) rows, so broadcasting it is bounded.
+    Every left-right pair is produced exactly once.
+    """
+    counts = right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("_hk")).agg(
+        F.count(F.lit(1)).alias("_hn"))
+    hot = counts.where(F.col("_hn") > hot_rows).select(
+        "_hk", F.ceil(F.col("_hn") / F.lit(hot_rows)).cast("int").alias("_salts"))
+    hot = F.broadcast(hot)
+    salted_right = right.join(hot, F.col(right_key) == F.col("_hk"), "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNotNull(), F.floor(F.rand(23) * F.col("_salts")).cast("int"))
+        .otherwise(F.lit(0))).drop("_hk", "_salts")
+    salted_left = left.join(hot, F.col(left_key) == F.col("_hk"), "left").withColumn(
+        "_lsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))).drop("_hk", "_salts")
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_lsalt") == F.col("_salt"))
+    return salted_left.join(salted_right, cond, "left").drop("_lsalt", "_salt")
+
+
 def integrate_sources(master: DataFrame, master_key: str,
                       sources: Sequence[tuple[DataFrame, str, Mapping[str, str]]]) -> DataFrame:
     """Left-join the master table to each source on a case- and trailing-space-insensitive key.
 
     ``sources`` holds ``(df, key, {output name: source column})``. A master row with no
     match keeps NULLs; several matches give several rows; source-only keys drop out.
+    Source keys holding very many rows are salted (``salted_left_join``).
     """
     out = master.withColumn("_mk", match_key(F.col(master_key)))
     for i, (src, key, cols) in enumerate(sources):
         side = src.select(match_key(F.col(key)).alias(f"_sk{i}"), *[F.col(c).alias(n) for n, c in cols.items()])
-        out = out.join(side, F.col("_mk") == F.col(f"_sk{i}"), "left").drop(f"_sk{i}")
+        out = salted_left_join(out, side, "_mk", f"_sk{i}").drop(f"_sk{i}")
     return out.drop("_mk")
 
 

@@ -119,3 +119,17 @@ def test_latest_per_key_on_timestamps(spark):
     df = spark.createDataFrame(rows, "id int, t timestamp_ntz, v string")
     got = {r.id: r.v for r in windows.latest_per_key(df, ["id"], "t").collect()}
     assert got == {1: "y", 2: "b"}
+
+
+def test_salted_left_join_equals_plain_join(spark):
+    """A right-side key holding a third of the rows is split, and the join result is unchanged."""
+    from strata.operators.joins import salted_left_join
+
+    rng = random.Random(8)
+    left = spark.createDataFrame([(f"k{i % 50}", i) for i in range(300)] + [(None, -1), ("hot", -2), ("hot", -3)],
+                                 "lk string, lv int")
+    right_rows = [("hot", i) for i in range(3000)] + [(f"k{rng.randrange(60)}", i) for i in range(6000)]
+    right = spark.createDataFrame(right_rows + [(None, 0)], "rk string, rv int")
+    got = salted_left_join(left, right, "lk", "rk", hot_rows=500)
+    want = left.join(right, F.col("lk") == F.col("rk"), "left")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
