@@ -35,3 +35,19 @@ def test_scan_prunes_columns(spark, sf001):
     df = silver.cleaned(spark, sf001, "crm_sales_details").select("sls_order_dt", "sls_sales")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "sls_ord_num" not in text.split("ReadSchema")[-1]
+
+
+def test_extract_filter_reaches_the_scan(spark, sf001):
+    from strata.plans import bronze
+
+    df = bronze.extract_parsed_sales(spark, sf001)
+    scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scan and "StringStartsWith(file_name" in scan[0]
+
+
+def test_small_dimensions_are_broadcast(spark, sf001):
+    star = gold.star_schema(spark, sf001)
+    fact = gold.build_fact_sales(star.sales, star.dim_products, star.dim_customers, star.product_rows,
+                                 star.customer_rows)
+    text = plan(fact)
+    assert text.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text
