@@ -35,23 +35,25 @@ def load_silver(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: Ta
 
 
 def build_gold(store: TableStore, run_id: str) -> list[tuple]:
-    """Build the star schema from the published cleaned tables; publish the views once all are written."""
+    """Build the star schema from the published cleaned tables.
+
+    The two dimensions and the fact are all written before any is published, so
+    readers never see new dimension keys beside an old fact; the views follow.
+    """
+    spark = store.spark
     cleaned = {t: store.read("silver", t) for t in RAW_TABLES}
-    counts = []
-    written = store.write("gold", "dim_customers", gold.build_dim_customers(
-        cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]), run_id)
-    counts.append(("dim_customers", written.row_count))
-    written = store.write("gold", "dim_products", gold.build_dim_products(
-        cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]), run_id)
-    counts.append(("dim_products", written.row_count))
-    dim_customers, dim_products = store.read("gold", "dim_customers"), store.read("gold", "dim_products")
-    written = store.write("gold", "fact_sales", gold.build_fact_sales(
-        cleaned["crm_sales_details"], dim_products, dim_customers,
-        product_rows=counts[1][1], customer_rows=counts[0][1]), run_id)
-    counts.append(("fact_sales", written.row_count))
+    customers = store.write("gold", "dim_customers", gold.build_dim_customers(
+        cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]), run_id, publish=False)
+    products = store.write("gold", "dim_products", gold.build_dim_products(
+        cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]), run_id, publish=False)
+    fact = store.write("gold", "fact_sales", gold.build_fact_sales(
+        cleaned["crm_sales_details"], spark.read.parquet(products.path), spark.read.parquet(customers.path),
+        product_rows=products.row_count, customer_rows=customers.row_count), run_id, publish=False)
+    for written in (customers, products, fact):
+        store.publish(written, run_id)
     for view in ("dim_customers", "dim_products", "fact_sales"):
         store.publish_view("gold", view)
-    return counts
+    return [(w.table_name, w.row_count) for w in (customers, products, fact)]
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:

@@ -71,10 +71,12 @@ class TableStore:
     def log_path(self, layer: str, table: str) -> str:
         return f"{self.root}/_published/{layer}/{table}"
 
-    def write(self, layer: str, table: str, df: DataFrame, run_id: str) -> Written:
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str, publish: bool = True) -> Written:
         """Write a complete new version of ``layer.table`` and publish it; count rows while writing.
 
-        Any failure raises with the table's name and publishes nothing.
+        Any failure raises with the table's name and publishes nothing. With
+        ``publish=False`` the version is only staged; ``publish`` makes it current,
+        so tables that belong together can be published after all are written.
         """
         path = f"{self.root}/{layer}/{table}/v={run_id}"
         obs = Observation(f"{layer}.{table}.{run_id}")
@@ -84,8 +86,14 @@ class TableStore:
             rows = int(obs.get["rows"])
         except Exception as exc:
             raise RuntimeError(f"load of {layer}.{table} failed: {exc}") from exc
-        self._publish(layer, table, run_id, path, rows)
-        return Written(layer, table, path, rows, time.monotonic() - started)
+        written = Written(layer, table, path, rows, time.monotonic() - started)
+        if publish:
+            self.publish(written, run_id)
+        return written
+
+    def publish(self, written: Written, run_id: str) -> None:
+        """Make a written version the current one."""
+        self._publish(written.layer, written.table_name, run_id, written.path, written.row_count)
 
     def write_all(self, layer: str, tables: dict[str, DataFrame], run_id: str,
                   workers: int = DEFAULT_CONCURRENT_WRITES) -> list[Written]:

@@ -64,3 +64,12 @@ def test_conformance_reports_and_stops(spark, sf001):
     assert statuses == {("sls_price", "type_mismatch"), ("extra", "unexpected"), ("sls_due_dt", "missing")}
     with pytest.raises(ValueError, match="crm_sales_details"):
         require_conformance(schema_conformance(spark, schemas))
+
+
+def test_unpublished_version_stays_invisible(spark, tmp_path):
+    store = fresh_store(spark, tmp_path)
+    store.write("gold", "t", spark.range(3), new_run_id())
+    staged = store.write("gold", "t", spark.range(7), new_run_id(), publish=False)
+    assert store.read("gold", "t").count() == 3
+    store.publish(staged, new_run_id())
+    assert TableStore(spark, store.root).read("gold", "t").count() == 7
