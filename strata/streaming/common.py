@@ -17,13 +17,33 @@ from ..schemas import RAW
 from ..sources.store import TableStore
 
 
+def _table_is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of Parquet parts rather than one Parquet file."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return False
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return bool(files) and not any(f.rstrip("/").endswith("/" + name) for f in files)
+
+
 def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table's Parquet files in ``source_dir`` read as a stream with its declared schema."""
-    reader = spark.readStream.schema(RAW[table]).option("pathGlobFilter", file_glob or f"{table}.parquet")
+    """A raw table read as a stream with its declared schema.
+
+    The table is ``<source_dir>/<table>.parquet``, either one file (matched by name
+    among the folder's files) or a folder of parts; ``file_glob`` instead picks the
+    arriving files of ``source_dir`` by name.
+    """
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    if file_glob is None and _table_is_folder(spark, path):
+        source, glob = path, "*.parquet"
+    else:
+        source, glob = source_dir, file_glob or f"{table}.parquet"
+    reader = spark.readStream.schema(RAW[table]).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def job_folder(store: TableStore, job: str, source_dir: str, file_glob: str | None) -> str:

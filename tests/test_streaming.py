@@ -85,3 +85,13 @@ def test_restart_picks_up_new_files_only(spark, sf001, tmp_path):
     assert same_rows(out, read_raw(spark, sf001, "crm_sales_details").distinct())
     fact = sales.stream_silver_sales(spark, str(arrivals), store=store, file_glob="*.parquet")
     assert same_rows(fact, silver.cleaned(spark, sf001, "crm_sales_details"))
+
+
+def test_stream_reads_a_table_folder(spark, sf001, tmp_path):
+    """A raw table stored as a folder of parts streams like a single-file table."""
+    raw_dir = tmp_path / "raw"
+    raw_dir.mkdir()
+    read_raw(spark, sf001, "crm_sales_details").repartition(3).write.parquet(str(raw_dir / "crm_sales_details.parquet"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    out = sales.stream_dedup_sales_lines(spark, str(raw_dir), store=store)
+    assert same_rows(out, read_raw(spark, sf001, "crm_sales_details").distinct())
