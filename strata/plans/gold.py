@@ -17,6 +17,7 @@ from ..functions import codes
 from ..operators import cleanse, joins, windows
 from ..schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from ..session import materialize
+from ..sources.store import run_concurrently
 from . import silver
 
 
@@ -101,10 +102,15 @@ class Star:
 
 
 def build_star(cleaned: dict[str, DataFrame]) -> Star:
-    """Build and materialise the star schema from the six cleaned tables (keyed by raw name)."""
-    dim_customers = materialize(build_dim_customers(
-        cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]))
-    dim_products = materialize(build_dim_products(cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]))
+    """Build and materialise the star schema from the six cleaned tables (keyed by raw name).
+
+    The two dimensions are independent and are built concurrently; the fact follows.
+    """
+    dim_customers, dim_products = run_concurrently([
+        ("dim_customers", lambda: materialize(build_dim_customers(
+            cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]))),
+        ("dim_products", lambda: materialize(build_dim_products(cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]))),
+    ])
     product_rows, customer_rows = dim_products.count(), dim_customers.count()
     fact = materialize(build_fact_sales(
         cleaned["crm_sales_details"], dim_products, dim_customers,

@@ -13,7 +13,7 @@ from .. import AS_OF
 from ..schemas import RAW_TABLES
 from ..sources import extract
 from ..sources.raw import read_table, require_conformance, schema_conformance
-from ..sources.store import TableStore, new_run_id
+from ..sources.store import TableStore, new_run_id, run_concurrently
 from . import bronze, gold, silver
 from .gold import STAR_CTES_SQL
 
@@ -42,10 +42,12 @@ def build_gold(store: TableStore, run_id: str) -> list[tuple]:
     """
     spark = store.spark
     cleaned = {t: store.read("silver", t) for t in RAW_TABLES}
-    customers = store.write("gold", "dim_customers", gold.build_dim_customers(
-        cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]), run_id, publish=False)
-    products = store.write("gold", "dim_products", gold.build_dim_products(
-        cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]), run_id, publish=False)
+    customers, products = run_concurrently([
+        ("dim_customers", lambda: store.write("gold", "dim_customers", gold.build_dim_customers(
+            cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]), run_id, publish=False)),
+        ("dim_products", lambda: store.write("gold", "dim_products", gold.build_dim_products(
+            cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]), run_id, publish=False)),
+    ])
     fact = store.write("gold", "fact_sales", gold.build_fact_sales(
         cleaned["crm_sales_details"], spark.read.parquet(products.path), spark.read.parquet(customers.path),
         product_rows=products.row_count, customer_rows=customers.row_count), run_id, publish=False)
