@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import AS_OF
 from ..functions.dates import as_of_date, completed_years, month_start
 from ..operators import joins
+from ..session import materialize
 from .gold import star_schema, star_sql
 
 
@@ -267,11 +268,12 @@ def basket_product_pairs(spark: SparkSession, raw_dir: str, as_of: str = AS_OF,
 
     A pair is in no more orders than either product, so once ``top`` pairs among the
     best-selling products reach a count T, only products in at least T orders can
-    form a better pair. Pairs are built only among those, order by order.
+    form a better pair. Pairs are built only among those, order by order. The
+    distinct (order, product) baskets are materialised once, as three steps read them.
     """
     fact = star_schema(spark, raw_dir, as_of).fact_sales
-    baskets = (fact.where(F.col("order_number").isNotNull() & F.col("product_key").isNotNull())
-               .select("order_number", "product_key").distinct())
+    baskets = materialize(fact.where(F.col("order_number").isNotNull() & F.col("product_key").isNotNull())
+                          .select("order_number", "product_key").distinct())
     support = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
 
     def pair_counts(items: DataFrame) -> DataFrame:
