@@ -61,6 +61,7 @@ def test_repair_matches_model(spark):
 
 
 def test_code_lists_match_model(spark):
+    # Made-up code values glued from fragments, padding and control characters.
     rng = random.Random(13)
     pieces = ["f", "F", "m", "M", "male", "FEMALE", "de", "Us", "usa", "x", "", " ", "\r", "\t", "é"]
     values = [None] + ["".join(rng.choice(pieces) for _ in range(rng.randrange(0, 4))) for _ in range(2000)]
@@ -108,6 +109,7 @@ def model_valid(line, schema):
 
 
 def test_extract_validation_matches_model(spark):
+    # Made-up, deliberately malformed extract lines: wrong field counts, signs, padding, quotes, overflow.
     rng = random.Random(14)
     fields = ["", "12", "-7", "+3", " 4", "2147483648", "9223372036854775808", "2024-02-29", "2023-02-29",
               "2024-2-01", "abc", "x" * 51, "\"q\"", "3\r", "2024-01-01\r"]
