@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import bronze, warehouse
-from strata.schemas import RAW_TABLES
+from strata.schemas import RAW, RAW_TABLES
 from strata.sources.raw import raw_schema_conformance, require_conformance, schema_conformance
 from strata.sources.store import TableStore, new_run_id
 
@@ -73,3 +73,19 @@ def test_unpublished_version_stays_invisible(spark, tmp_path):
     assert store.read("gold", "t").count() == 3
     store.publish(staged, new_run_id())
     assert TableStore(spark, store.root).read("gold", "t").count() == 7
+
+
+def test_missing_extract_family_loads_empty(spark, sf001, tmp_path):
+    """A delivery with only the sales files: the other five raw tables load empty and report zeros."""
+    delivery = tmp_path / "delivery"
+    lines = spark.read.parquet(f"{sf001}/extract_lines.parquet").where(
+        F.col("file_name").startswith("source_crm/sales_details"))
+    lines.write.parquet(str(delivery / "extract_lines.parquet"))
+    store = fresh_store(spark, tmp_path)
+    report = {r.table_name: r for r in bronze.load_bronze(spark, str(delivery), store=store).collect()}
+    assert report["crm_sales_details"].rows_loaded > 0
+    for t in RAW_TABLES:
+        if t != "crm_sales_details":
+            assert (report[t].rows_loaded, report[t].rows_rejected) == (0, 0)
+            assert store.read("bronze", t).count() == 0
+            assert store.read("bronze", t).columns == [f.name for f in RAW[t].fields]
