@@ -46,10 +46,14 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     return reader.parquet(source)
 
 
-def job_folder(store: TableStore, job: str, source_dir: str, file_glob: str | None) -> str:
-    """Stable folder of one job over one source: its checkpoint and file sink live here."""
-    tag = hashlib.sha1(f"{source_dir.rstrip('/')}|{file_glob or ''}".encode()).hexdigest()[:16]
-    return f"{store.root}/streams/{job}/{tag}"
+# Bumped whenever a job's output or state changes shape, so old checkpoints are not resumed.
+STREAM_LAYOUT_VERSION = 1
+
+
+def job_folder(store: TableStore, job: str, source_dir: str, file_glob: str | None, as_of: str = "") -> str:
+    """Stable folder of one job over one source and load time: its checkpoint and file sink live here."""
+    key = f"{STREAM_LAYOUT_VERSION}|{source_dir.rstrip('/')}|{file_glob or ''}|{as_of}"
+    return f"{store.root}/streams/{job}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

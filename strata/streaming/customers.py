@@ -24,7 +24,7 @@ def stream_customer_latest(spark: SparkSession, raw_dir: str, as_of: str = AS_OF
     batch changes nothing.
     """
     store = store or TableStore(spark)
-    folder = job_folder(store, "customer_latest", raw_dir, file_glob)
+    folder = job_folder(store, "customer_latest", raw_dir, file_glob, as_of)
     table = folder.rsplit("/", 1)[1]
 
     def merge(batch: DataFrame, epoch: int) -> None:

@@ -26,7 +26,7 @@ def stream_silver_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, s
                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean sales lines as they arrive and append them to the cleaned sales table; return the table."""
     store = store or TableStore(spark)
-    folder = job_folder(store, "silver_sales", raw_dir, file_glob)
+    folder = job_folder(store, "silver_sales", raw_dir, file_glob, as_of)
     lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger)
     _append_to_files(clean_sales(lines, as_of), folder, "stream_silver_sales")
     return spark.read.parquet(f"{folder}/data")
@@ -37,7 +37,7 @@ def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, sto
     """Give arriving sales lines the current dimension keys and append them to the fact table."""
     store = store or TableStore(spark)
     star = gold.star_schema(spark, raw_dir, as_of)
-    folder = job_folder(store, "fact_sales", raw_dir, file_glob)
+    folder = job_folder(store, "fact_sales", raw_dir, file_glob, as_of)
     lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger), as_of)
     facts = gold.build_fact_sales(lines, star.dim_products, star.dim_customers,
                                   product_rows=star.product_rows, customer_rows=star.customer_rows)
@@ -69,7 +69,7 @@ def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS
     their rows in the totals table.
     """
     store = store or TableStore(spark)
-    folder = job_folder(store, "daily_sales_totals", raw_dir, file_glob)
+    folder = job_folder(store, "daily_sales_totals", raw_dir, file_glob, as_of)
     table = folder.rsplit("/", 1)[1]
     lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger), as_of)
     totals = lines.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
