@@ -159,3 +159,21 @@ def upsert_latest(current: DataFrame, delivery: DataFrame, keys: Sequence[str],
     untouched = current.join(touched, list(keys), "left_anti").select(*cols)
     contested = current.join(touched, list(keys), "left_semi").select(*cols).unionByName(delivered)
     return untouched.unionByName(latest_per_key(contested, keys, newest)).select(*cols)
+
+
+def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """1-based position of each row within its group (NULL keys form a group) in ``order``.
+
+    Derived from the global numbering: a row's position minus its group's first
+    position. The group minimum is pre-aggregated per partition, so a group holding
+    a third of all rows is numbered by many tasks, not one.
+    """
+    cols = df.columns
+    ranked = assign_surrogate_keys(df, "_global_pos", [*keys, *order])
+    firsts = ranked.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(F.min("_global_pos").alias("_first"))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+        cond = c if cond is None else cond & c
+    joined = ranked.join(firsts, cond)
+    return joined.select(*cols, (F.col("_global_pos") - F.col("_first") + 1).alias(name))

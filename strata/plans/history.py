@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import AS_OF
 from ..functions.text import match_key
-from ..operators import joins
+from ..operators import joins, windows
 from .gold import star_schema, star_sql
 
 
@@ -68,6 +68,30 @@ def gross_margin_by_category_year(spark: SparkSession, raw_dir: str, as_of: str
     return per.withColumn("margin", F.col("revenue") - F.col("cost"))
 
 
+def product_version_history(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every cleaned product version with its validity interval, whether it is current, and its
+    version number among the versions of the same product number (by start, NULL first, then id)."""
+    products = star_schema(spark, raw_dir, as_of).products
+    order = ["prd_start_dt", "prd_id", "prd_nm", "cat_id", "prd_cost", "prd_line", "prd_end_dt"]
+    numbered = windows.rank_within_groups(products, ["prd_key"], order, "version_no")
+    return numbered.select(
+        F.col("prd_key").alias("product_number"), F.col("prd_id").alias("product_id"),
+        F.col("cat_id").alias("category_id"), F.col("prd_nm").alias("product_name"), F.col("prd_cost").alias("cost"),
+        F.col("prd_line").alias("product_line"), F.col("prd_start_dt").alias("valid_from"),
+        F.col("prd_end_dt").alias("valid_to"), F.col("prd_end_dt").isNull().alias("is_current"), "version_no",
+    )
+
+
+PRODUCT_VERSION_HISTORY_SQL = star_sql("""
+SELECT prd_key AS product_number, prd_id AS product_id, cat_id AS category_id, prd_nm AS product_name,
+       prd_cost AS cost, prd_line AS product_line, prd_start_dt AS valid_from, prd_end_dt AS valid_to,
+       prd_end_dt IS NULL AS is_current,
+       row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST,
+                          prd_nm NULLS FIRST, cat_id NULLS FIRST, prd_cost NULLS FIRST, prd_line NULLS FIRST,
+                          prd_end_dt NULLS FIRST) AS version_no
+FROM silver_products
+""")
+
 FACT_SALES_POINT_IN_TIME_SQL = star_sql("""
 SELECT s.sls_order_num AS order_number, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt AS order_date,
        s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price,

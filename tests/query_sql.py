@@ -20,7 +20,7 @@ _BY_CONSTANT = [
     (gold, ["dim_customers", "dim_products", "fact_sales"]),
     (warehouse, ["refresh_warehouse"]),
     (delivery, ["merge_customer_delivery"]),
-    (history, ["fact_sales_point_in_time", "gross_margin_by_category_year"]),
+    (history, ["fact_sales_point_in_time", "gross_margin_by_category_year", "product_version_history"]),
     (customers, ["customer_rfm_scores"]),
     (reports, ["sales_by_month", "sales_by_country_year", "sales_by_category", "top_customers_by_revenue",
                "top_products_per_category", "customer_order_summary", "customers_without_orders",

@@ -133,3 +133,11 @@ def test_salted_left_join_equals_plain_join(spark):
     got = salted_left_join(left, right, "lk", "rk", hot_rows=500)
     want = left.join(right, F.col("lk") == F.col("rk"), "left")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_rank_within_groups_matches_row_number(spark):
+    df = spark.createDataFrame(sample_rows(6), SCHEMA).repartition(5)
+    got = windows.rank_within_groups(df, ["k"], ["d", "id", "s", "v"], "rn")
+    w = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ["d", "id", "s", "v"]])
+    want = df.withColumn("rn", F.row_number().over(w))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
