@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..schemas import RAW
 from ..sources.store import TableStore
@@ -28,8 +29,8 @@ def _table_is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table read as a stream with its declared schema.
+               max_files_per_trigger: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """A table read as a stream with its declared schema (a raw table's unless ``schema`` is given).
 
     The table is ``<source_dir>/<table>.parquet``, either one file (matched by name
     among the folder's files) or a folder of parts; ``file_glob`` instead picks the
@@ -40,7 +41,7 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
         source, glob = path, "*.parquet"
     else:
         source, glob = source_dir, file_glob or f"{table}.parquet"
-    reader = spark.readStream.schema(RAW[table]).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema or RAW[table]).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)

@@ -2,6 +2,7 @@
 
 from strata.plans import bronze, checks, customers, delivery, gold, history, reports, silver, warehouse
 from strata.streaming import customers as stream_customers
+from strata.streaming import extracts as stream_extracts
 from strata.streaming import sales as stream_sales
 
 _BY_CONSTANT = [
@@ -45,4 +46,5 @@ QUERIES.update({
     "stream_dedup_sales_lines": (stream_sales.stream_dedup_sales_lines, stream_sales.STREAM_DEDUP_SALES_LINES_SQL),
     "stream_daily_sales_totals": (stream_sales.stream_daily_sales_totals, stream_sales.STREAM_DAILY_SALES_TOTALS_SQL),
     "stream_customer_latest": (stream_customers.stream_customer_latest, stream_customers.STREAM_CUSTOMER_LATEST_SQL),
+    "stream_extract_rejects": (stream_extracts.stream_extract_rejects, stream_extracts.STREAM_EXTRACT_REJECTS_SQL),
 })
