@@ -10,6 +10,7 @@ from .. import AS_OF
 from ..operators import windows
 from ..plans.delivery import current_customer_records
 from ..plans.silver import CLEAN_CUSTOMERS_SQL, clean_customers
+from ..schemas import RAW
 from ..sources.store import TableStore
 from .common import job_folder, raw_stream, run_to_end
 
@@ -27,21 +28,27 @@ def stream_customer_latest(spark: SparkSession, raw_dir: str, as_of: str = AS_OF
     folder = job_folder(store, "customer_latest", raw_dir, file_glob, as_of)
     table = folder.rsplit("/", 1)[1]
 
+    published = {"yes": store.path_of("customer_latest_records", table) is not None}
+
     def merge(batch: DataFrame, epoch: int) -> None:
-        try:
+        if published["yes"]:
             current = store.read("customer_latest_records", table)
             records = windows.upsert_latest(current, batch, ["cst_id"], "cst_create_date")
-        except LookupError:
+        else:
             records = current_customer_records(batch)
         run = f"{epoch:012d}-{uuid.uuid4().hex[:8]}"
         store.write("customer_latest_records", table, records, run)
         store.write("customer_latest", table, clean_customers(store.read("customer_latest_records", table), as_of), run)
+        published["yes"] = True
 
     stream = raw_stream(spark, raw_dir, "crm_cust_info", file_glob, max_files_per_trigger)
     query = (stream.writeStream.queryName("stream_customer_latest")
              .option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(merge)
              .trigger(availableNow=True).start())
     run_to_end(query)
+    if not published["yes"]:
+        empty = spark.createDataFrame([], RAW["crm_cust_info"])
+        store.write("customer_latest", table, clean_customers(empty, as_of), "empty")
     return store.read("customer_latest", table)
 
 

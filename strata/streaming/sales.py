@@ -78,20 +78,22 @@ def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS
         F.sum("sls_sales").cast("long").alias("total_sales"),
     )
 
+    published = {"yes": store.path_of("daily_sales_totals", table) is not None}
+
     def merge(batch: DataFrame, epoch: int) -> None:
-        try:
-            current = store.read("daily_sales_totals", table)
-        except LookupError:
-            current = None
+        current = store.read("daily_sales_totals", table) if published["yes"] else None
         merged = batch if current is None else current.join(
             batch.select(F.col("order_date").alias("_d")), F.col("order_date").eqNullSafe(F.col("_d")), "left_anti"
         ).unionByName(batch)
         store.write("daily_sales_totals", table, merged, f"{epoch:012d}-{uuid.uuid4().hex[:8]}")
+        published["yes"] = True
 
     query = (totals.writeStream.outputMode("update").queryName("stream_daily_sales_totals")
              .option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(merge)
              .trigger(availableNow=True).start())
     run_to_end(query)
+    if not published["yes"]:
+        store.write("daily_sales_totals", table, totals.sparkSession.createDataFrame([], totals.schema), "empty")
     return store.read("daily_sales_totals", table)
 
 

@@ -95,3 +95,14 @@ def test_stream_reads_a_table_folder(spark, sf001, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     out = sales.stream_dedup_sales_lines(spark, str(raw_dir), store=store)
     assert same_rows(out, read_raw(spark, sf001, "crm_sales_details").distinct())
+
+
+def test_streams_with_nothing_arrived(spark, tmp_path):
+    """With no files yet, the upsert and totals jobs return empty tables with their columns."""
+    empty_dir = tmp_path / "nothing"
+    empty_dir.mkdir()
+    store = TableStore(spark, str(tmp_path / "wh"))
+    latest = customers.stream_customer_latest(spark, str(empty_dir), store=store, file_glob="*.parquet")
+    totals = sales.stream_daily_sales_totals(spark, str(empty_dir), store=store, file_glob="*.parquet")
+    assert latest.count() == 0 and "cst_id" in latest.columns
+    assert totals.count() == 0 and totals.columns == ["order_date", "line_count", "total_quantity", "total_sales"]
