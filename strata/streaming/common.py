@@ -66,3 +66,16 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     finally:
         if query.isActive:
             query.stop()
+
+
+def append_to_files(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Run an append-only stream into a Parquet file sink to the end of what has arrived; return the sink."""
+    query = (df.writeStream.format("parquet").outputMode("append").queryName(name)
+             .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True)
+             .start(f"{folder}/data"))
+    run_to_end(query)
+    spark = df.sparkSession
+    try:
+        return spark.read.schema(df.schema).parquet(f"{folder}/data")
+    except Exception:
+        return spark.createDataFrame([], df.schema)

@@ -8,7 +8,7 @@ from ..plans.bronze import EXTRACT_REJECTS_SQL
 from ..schemas import EXTRACT_LINES
 from ..sources import extract
 from ..sources.store import TableStore
-from .common import job_folder, raw_stream, run_to_end
+from .common import append_to_files, job_folder, raw_stream
 
 
 def stream_extract_rejects(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
@@ -21,11 +21,7 @@ def stream_extract_rejects(spark: SparkSession, raw_dir: str, store: TableStore
     store = store or TableStore(spark)
     folder = job_folder(store, "extract_rejects", raw_dir, file_glob)
     lines = raw_stream(spark, raw_dir, "extract_lines", file_glob, max_files_per_trigger, schema=EXTRACT_LINES)
-    query = (extract.extract_rejects(lines).writeStream.format("parquet").outputMode("append")
-             .queryName("stream_extract_rejects").option("checkpointLocation", f"{folder}/_checkpoint")
-             .trigger(availableNow=True).start(f"{folder}/data"))
-    run_to_end(query)
-    return spark.read.parquet(f"{folder}/data")
+    return append_to_files(extract.extract_rejects(lines), folder, "stream_extract_rejects")
 
 
 # Reference SQL (DuckDB dialect): the rejects once every extract line has arrived.

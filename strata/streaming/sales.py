@@ -12,14 +12,7 @@ from ..plans import gold
 from ..plans.gold import FACT_SALES_SQL
 from ..plans.silver import CLEAN_SALES_SQL, clean_sales
 from ..sources.store import TableStore
-from .common import job_folder, raw_stream, run_to_end
-
-
-def _append_to_files(df: DataFrame, folder: str, name: str) -> None:
-    query = (df.writeStream.format("parquet").outputMode("append").queryName(name)
-             .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True)
-             .start(f"{folder}/data"))
-    run_to_end(query)
+from .common import append_to_files, job_folder, raw_stream, run_to_end
 
 
 def stream_silver_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
@@ -28,8 +21,7 @@ def stream_silver_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, s
     store = store or TableStore(spark)
     folder = job_folder(store, "silver_sales", raw_dir, file_glob, as_of)
     lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger)
-    _append_to_files(clean_sales(lines, as_of), folder, "stream_silver_sales")
-    return spark.read.parquet(f"{folder}/data")
+    return append_to_files(clean_sales(lines, as_of), folder, "stream_silver_sales")
 
 
 def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
@@ -41,8 +33,7 @@ def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, sto
     lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger), as_of)
     facts = gold.build_fact_sales(lines, star.dim_products, star.dim_customers,
                                   product_rows=star.product_rows, customer_rows=star.customer_rows)
-    _append_to_files(facts, folder, "stream_fact_sales")
-    return spark.read.parquet(f"{folder}/data")
+    return append_to_files(facts, folder, "stream_fact_sales")
 
 
 def stream_dedup_sales_lines(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
@@ -56,8 +47,7 @@ def stream_dedup_sales_lines(spark: SparkSession, raw_dir: str, store: TableStor
     store = store or TableStore(spark)
     folder = job_folder(store, "dedup_sales_lines", raw_dir, file_glob)
     lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger)
-    _append_to_files(lines.dropDuplicates(), folder, "stream_dedup_sales_lines")
-    return spark.read.parquet(f"{folder}/data")
+    return append_to_files(lines.dropDuplicates(), folder, "stream_dedup_sales_lines")
 
 
 def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,

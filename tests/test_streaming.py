@@ -106,3 +106,5 @@ def test_streams_with_nothing_arrived(spark, tmp_path):
     totals = sales.stream_daily_sales_totals(spark, str(empty_dir), store=store, file_glob="*.parquet")
     assert latest.count() == 0 and "cst_id" in latest.columns
     assert totals.count() == 0 and totals.columns == ["order_date", "line_count", "total_quantity", "total_sales"]
+    cleaned = sales.stream_silver_sales(spark, str(empty_dir), store=store, file_glob="*.parquet")
+    assert cleaned.count() == 0 and cleaned.columns[0] == "sls_order_num"
