@@ -51,3 +51,16 @@ def test_small_dimensions_are_broadcast(spark, sf001):
                                  star.customer_rows)
     text = plan(fact)
     assert text.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text
+
+
+def test_newest_record_is_pre_aggregated(spark, sf001):
+    """The newest record per customer is reduced per partition before the shuffle, so a hot id stays small."""
+    lines = plan(silver.cleaned(spark, sf001, "crm_cust_info")).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(cst_id" in line)
+    assert any("partial_min" in line for line in lines[exchange + 1:])
+
+
+def test_top_per_category_limits_before_the_shuffle(spark, sf001):
+    lines = plan(reports.top_products_per_category(spark, sf001)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(category" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
