@@ -89,3 +89,24 @@ def test_missing_extract_family_loads_empty(spark, sf001, tmp_path):
             assert (report[t].rows_loaded, report[t].rows_rejected) == (0, 0)
             assert store.read("bronze", t).count() == 0
             assert store.read("bronze", t).columns == [f.name for f in RAW[t].fields]
+
+
+def test_failed_star_build_keeps_the_published_star(spark, sf001, tmp_path, monkeypatch):
+    """A refresh failing while writing the fact publishes none of the new star tables."""
+    from strata.plans import gold
+
+    store = fresh_store(spark, tmp_path)
+    warehouse.refresh_warehouse(spark, sf001, store=store)
+    before = {t: store.path_of("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")}
+    real = gold.build_fact_sales
+
+    def failing(*args, **kwargs):
+        df = real(*args, **kwargs)
+        return df.withColumn("quantity", F.when(F.col("quantity") > 0, F.raise_error(F.lit("made-up failure")))
+                             .otherwise(F.col("quantity")).cast("int"))
+
+    monkeypatch.setattr(gold, "build_fact_sales", failing)
+    with pytest.raises(RuntimeError, match="gold.fact_sales"):
+        warehouse.refresh_warehouse(spark, sf001, store=TableStore(spark, store.root))
+    after = TableStore(spark, store.root)
+    assert {t: after.path_of("gold", t) for t in before} == before
