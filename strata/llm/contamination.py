@@ -62,7 +62,8 @@ def _rarity(documents: DataFrame) -> np.ndarray:
     return np.where(found > COMMON * total + 1, 0, np.log((total + 2) / (found + 1))).astype(np.float32)
 
 
-def _multiplier(rarity: np.ndarray, basis: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _multiplier(rarity: np.ndarray, place: np.ndarray,
+                basis: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Multiply this partition's rows of the TF-IDF matrix with the basis, and their transpose with that."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,30 +72,37 @@ def _multiplier(rarity: np.ndarray, basis: np.ndarray) -> Callable[[Iterator[pa.
             owner = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             values = rarity[buckets][:, None]
             image = np.zeros((batch.num_rows, basis.shape[1]), np.float32)
-            np.add.at(image, owner, basis[buckets] * values)
-            used, at = np.unique(buckets, return_inverse=True)
+            np.add.at(image, owner, basis[place[buckets]] * values)
+            used, at = np.unique(place[buckets], return_inverse=True)
             back = np.zeros((len(used), basis.shape[1]), np.float32)
             np.add.at(back, at, image[owner] * values)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(used, basis.shape[1])), pa.array(np.tile(np.arange(basis.shape[1]), len(used))),
-                 pa.array(back.ravel().astype(np.float64))], ["bucket", "direction", "value"])
+            ends = np.arange(len(used) + 1, dtype=np.int32) * basis.shape[1]
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.ListArray.from_arrays(ends, back.ravel())],
+                                             ["row", "sums"])
     return multiply
 
 
-def latent_directions(passages: DataFrame, rarity: np.ndarray, rounds: int = 3, seed: int = 5) -> np.ndarray:
+def latent_directions(passages: DataFrame, rarity: np.ndarray, rounds: int = 3,
+                      seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Main right singular vectors of the passages' TF-IDF matrix, by randomised subspace iteration.
 
-    The matrix stays distributed; only BUCKETS times DIRECTIONS numbers reach the driver.
+    Returns the buckets that the passages use and the vectors' values there. The matrix stays
+    distributed; the driver adds up one row per bucket used by the BLOCK passages at hand.
     """
-    basis = np.random.default_rng(seed).standard_normal((BUCKETS, DIRECTIONS)).astype(np.float32)
+    used = passages.select("text").mapInArrow(_frequencies, "bucket long, documents long").select("bucket")
+    used = np.sort(used.where("bucket >= 0").distinct().toPandas()["bucket"].to_numpy(np.int64))
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    basis = np.random.default_rng(seed).standard_normal((len(used), DIRECTIONS)).astype(np.float32)
     for _ in range(rounds):
-        parts = passages.select("text").mapInArrow(
-            _multiplier(rarity, basis), "bucket long, direction long, value double")
-        sums = parts.groupBy("bucket", "direction").agg(F.sum("value").alias("value")).toPandas()
-        image = np.zeros((BUCKETS, DIRECTIONS))
-        image[sums["bucket"], sums["direction"]] = sums["value"]
+        parts = passages.select("text").mapInArrow(_multiplier(rarity, place, basis), "row int, sums array<float>")
+        found = parts.toArrow().combine_chunks()
+        image = np.zeros(basis.shape)
+        if found.num_rows:
+            sums = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, basis.shape[1])
+            np.add.at(image, found["row"].to_numpy(), sums)
         basis = np.linalg.qr(image)[0].astype(np.float32)
-    return basis
+    return used, basis
 
 
 def _in_order(passage: list[int], words: list[int]) -> int:
@@ -114,11 +122,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
-def _searcher(items: pd.DataFrame, basis: np.ndarray,
+def _searcher(items: pd.DataFrame, used: np.ndarray, basis: np.ndarray,
               rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Search documents for all benchmark items in the latent space that ``basis`` spans."""
-    known = basis.any(axis=1) & (rarity > 0)
-    space = np.ascontiguousarray((basis * rarity[:, None])[known])
+    telling = rarity[used] > 0
+    space = basis[telling] * rarity[used[telling]][:, None]
+    known = np.zeros(BUCKETS, bool)
+    known[used[telling]] = True
     place = np.cumsum(known) - 1
     energy = rarity.astype(np.float64) ** 2
     words, offsets = word_hashes(pa.array(items["text"], pa.string()))
@@ -208,7 +218,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str = "d
     found = documents.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        search = _searcher(chosen.toPandas(), latent_directions(chosen, rarity), rarity)
+        search = _searcher(chosen.toPandas(), *latent_directions(chosen, rarity), rarity)
         found = found.unionByName(documents.mapInArrow(search, schema))
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "share", "answered")
 

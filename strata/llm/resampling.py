@@ -23,7 +23,7 @@ from strata.session import materialize
 #: Hash buckets of the two models; both fit in a few megabytes whatever the corpus size.
 BUCKETS = 1 << 19
 #: Counts at which a bucket's own evidence outweighs the prior.
-PRIOR = 5.0
+PRIOR = 1.0
 #: A bucket only counts when target and corpus differ by this many standard errors and by this
 #: log ratio. Else the sum of a long document would be made of many meaningless small terms.
 ERRORS = 3.0
