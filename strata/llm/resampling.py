@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,21 +74,20 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["bucket", "corpus", "target"])
 
 
-def _ratios(counts: DataFrame) -> np.ndarray:
-    """Logarithm of target over corpus probability for each bucket, as one array of BUCKETS numbers."""
-    totals = counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas()
-    ratios = np.zeros(BUCKETS, np.float32)
-    if totals["target"].sum():
-        expected = totals["corpus"] * (totals["target"].sum() / totals["corpus"].sum())
-        clear = (totals["target"] - expected).abs() > ERRORS * np.sqrt(expected + 1)
-        ratio = np.log((totals["target"] + PRIOR) / (expected + PRIOR))
-        ratios[totals["bucket"]] = np.where(clear & (ratio.abs() >= RATIO), ratio, 0)
-        ratios[0] = 0
-    return ratios
+def _ratios(counts: DataFrame) -> pd.DataFrame:
+    """Logarithm of target over corpus probability for the buckets where the two clearly differ."""
+    counts = materialize(counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")))
+    corpus, target = counts.agg(F.sum("corpus"), F.sum("target")).first()
+    expected = F.col("corpus") * ((target or 0) / (corpus or 1))
+    ratio = F.log((F.col("target") + PRIOR) / (expected + PRIOR))
+    clear = (F.abs(F.col("target") - expected) > ERRORS * F.sqrt(expected + 1)) & (F.abs(ratio) >= RATIO)
+    return counts.where(clear & (F.col("bucket") > 0)).select("bucket", ratio.cast("float").alias("ratio")).toPandas()
 
 
-def _scorer(ratios: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(model: pd.DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = np.zeros(BUCKETS, np.float32)
+        ratios[model["bucket"]] = model["ratio"]
         for batch in batches:
             for part in slices(batch, "text"):
                 found, offsets = _features(part.column("text"))
