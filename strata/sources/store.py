@@ -15,6 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,21 @@ class Written:
     seconds: float
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Read a Parquet folder, or return None if it doesn't exist; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def empty_version() -> str:
+    """Name for a version published before any data arrived; it sorts before every other version."""
+    return f"0-empty-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     """Versioned, fully replaced tables under one root folder."""
 
@@ -126,11 +142,8 @@ class TableStore:
         """Folder of the newest published version of ``layer.table``, or None."""
         if (layer, table) in self._known:
             return self._known[(layer, table)]
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path(layer, table))
-            row = log.agg(F.max(F.struct("version", "path")).alias("v")).first()
-        except Exception:
-            return None
+        log = read_if_present(self.spark, self.log_path(layer, table), _LOG_SCHEMA)
+        row = log.agg(F.max(F.struct("version", "path")).alias("v")).first() if log is not None else None
         return row.v.path if row and row.v else None
 
     def read(self, layer: str, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..schemas import RAW
-from ..sources.store import TableStore
+from ..sources.store import TableStore, read_if_present
 
 
 def _table_is_folder(spark: SparkSession, path: str) -> bool:
@@ -75,7 +75,5 @@ def append_to_files(df: DataFrame, folder: str, name: str) -> DataFrame:
              .start(f"{folder}/data"))
     run_to_end(query)
     spark = df.sparkSession
-    try:
-        return spark.read.schema(df.schema).parquet(f"{folder}/data")
-    except Exception:
-        return spark.createDataFrame([], df.schema)
+    written = read_if_present(spark, f"{folder}/data", df.schema)
+    return spark.createDataFrame([], df.schema) if written is None else written

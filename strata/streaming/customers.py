@@ -11,7 +11,7 @@ from ..operators import windows
 from ..plans.delivery import current_customer_records
 from ..plans.silver import CLEAN_CUSTOMERS_SQL, clean_customers
 from ..schemas import RAW
-from ..sources.store import TableStore
+from ..sources.store import TableStore, empty_version
 from .common import job_folder, raw_stream, run_to_end
 
 
@@ -48,7 +48,7 @@ def stream_customer_latest(spark: SparkSession, raw_dir: str, as_of: str = AS_OF
     run_to_end(query)
     if not published["yes"]:
         empty = spark.createDataFrame([], RAW["crm_cust_info"])
-        store.write("customer_latest", table, clean_customers(empty, as_of), "empty")
+        store.write("customer_latest", table, clean_customers(empty, as_of), empty_version())
     return store.read("customer_latest", table)
 
 

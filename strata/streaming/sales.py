@@ -11,7 +11,7 @@ from .. import AS_OF
 from ..plans import gold
 from ..plans.gold import FACT_SALES_SQL
 from ..plans.silver import CLEAN_SALES_SQL, clean_sales
-from ..sources.store import TableStore
+from ..sources.store import TableStore, empty_version
 from .common import append_to_files, job_folder, raw_stream, run_to_end
 
 
@@ -83,7 +83,7 @@ def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS
              .trigger(availableNow=True).start())
     run_to_end(query)
     if not published["yes"]:
-        store.write("daily_sales_totals", table, totals.sparkSession.createDataFrame([], totals.schema), "empty")
+        store.write("daily_sales_totals", table, totals.sparkSession.createDataFrame([], totals.schema), empty_version())
     return store.read("daily_sales_totals", table)
 
 

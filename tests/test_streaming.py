@@ -108,3 +108,32 @@ def test_streams_with_nothing_arrived(spark, tmp_path):
     assert totals.count() == 0 and totals.columns == ["order_date", "line_count", "total_quantity", "total_sales"]
     cleaned = sales.stream_silver_sales(spark, str(empty_dir), store=store, file_glob="*.parquet")
     assert cleaned.count() == 0 and cleaned.columns[0] == "sls_order_num"
+
+
+def test_restarts_keep_what_arrived_before(spark, sf001, tmp_path):
+    """Nothing, then lines, then more after a restart, then nothing: each run equals the batch answer so far."""
+    arriving = tmp_path / "arriving"
+    arriving.mkdir()
+    lines = spark.read.parquet(f"{sf001}/crm_sales_details.parquet")
+    parts = [lines.where("sls_quantity = 1"), lines.where("sls_quantity > 1")]
+    seen = 0
+    for step in (None, 0, 1, None):
+        if step is not None:
+            staged = tmp_path / f"staged{step}"
+            parts[step].coalesce(1).write.parquet(str(staged))
+            next(staged.glob("part-*.parquet")).rename(arriving / f"{step}.parquet")
+            seen += parts[step].count()
+        store = TableStore(spark, str(tmp_path / "wh"))
+        totals = sales.stream_daily_sales_totals(spark, str(arriving), store=store, file_glob="*.parquet")
+        assert (totals.agg({"line_count": "sum"}).first()[0] or 0) == seen
+
+
+def test_read_errors_are_not_taken_for_missing_tables(spark, tmp_path):
+    """The log is deliberately corrupted text made up for this test."""
+    store = TableStore(spark, str(tmp_path))
+    log = tmp_path / "_published" / "layer" / "table"
+    log.mkdir(parents=True)
+    (log / "part-0.parquet").write_text("not a Parquet file")
+    assert store.path_of("layer", "other") is None
+    with pytest.raises(Exception, match="(?i)parquet"):
+        store.path_of("layer", "table")
