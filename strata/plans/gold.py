@@ -7,7 +7,9 @@ them, broadcast when their measured size allows and shuffle-joined otherwise.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,21 +69,75 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     return cleanse.conform_schema(named, FACT_SALES)
 
 
-@dataclass(frozen=True)
 class Star:
-    """Cleaned tables (lazy) and the materialised star schema of one load."""
-
-    customers: DataFrame
-    products: DataFrame
-    sales: DataFrame
-    demographics: DataFrame
-    locations: DataFrame
-    categories: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
-    customer_rows: int
-    product_rows: int
+    """Cleaned tables and the star schema of one load, each part built when it is first asked for.
+
+    ``cleaned`` gives the cleaned form of a raw table by its name. Dimensions and fact are
+    materialised once, also when several threads ask for them.
+    """
+
+    def __init__(self, cleaned: Callable[[str], DataFrame]):
+        self._cleaned = cleaned
+        self._built: dict[str, DataFrame | int] = {}
+        self._locks: dict[str, Lock] = defaultdict(Lock)
+
+    def _once(self, name: str, build: Callable[[], DataFrame | int]):
+        with self._locks[name]:
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._cleaned("crm_cust_info")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._once("products", lambda: self._cleaned("crm_prd_info"))
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._cleaned("crm_sales_details")
+
+    @property
+    def demographics(self) -> DataFrame:
+        return self._cleaned("erp_cust_az12")
+
+    @property
+    def locations(self) -> DataFrame:
+        return self._cleaned("erp_loc_a101")
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._cleaned("erp_px_cat_g1v2")
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        return self._once("dim_customers", lambda: materialize(
+            build_dim_customers(self.customers, self.demographics, self.locations)))
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self._once("dim_products", lambda: materialize(build_dim_products(self.products, self.categories)))
+
+    @property
+    def customer_rows(self) -> int:
+        return self._once("customer_rows", lambda: self.dim_customers.count())
+
+    @property
+    def product_rows(self) -> int:
+        return self._once("product_rows", lambda: self.dim_products.count())
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self._once("fact_sales", self._build_fact)
+
+    def _build_fact(self) -> DataFrame:
+        # The two dimensions are independent, so they are built side by side.
+        customer_rows, product_rows = run_concurrently([
+            ("dim_customers", lambda: self.customer_rows), ("dim_products", lambda: self.product_rows)])
+        return materialize(build_fact_sales(self.sales, self.dim_products, self.dim_customers,
+                                            product_rows=product_rows, customer_rows=customer_rows))
 
     def with_customers(self, cols: list[str], how: str = "left") -> DataFrame:
         """Fact rows joined to customer attributes on the surrogate key."""
@@ -93,65 +149,55 @@ class Star:
         side = self.dim_products.select("product_key", *cols)
         return self.fact_sales.join(joins.bounded_broadcast(side, self.product_rows), "product_key", how)
 
-    def publish(self) -> None:
-        """Publish the three star-schema views."""
-        self.dim_customers.createOrReplaceTempView("dim_customers")
-        self.dim_products.createOrReplaceTempView("dim_products")
-        self.fact_sales.createOrReplaceTempView("fact_sales")
-
 
 def build_star(cleaned: dict[str, DataFrame]) -> Star:
-    """Build and materialise the star schema from the six cleaned tables (keyed by raw name).
+    """The star schema of the six cleaned tables, keyed by raw name."""
+    return Star(cleaned.__getitem__)
 
-    The two dimensions are independent and are built concurrently; the fact follows.
-    """
-    dim_customers, dim_products = run_concurrently([
-        ("dim_customers", lambda: materialize(build_dim_customers(
-            cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]))),
-        ("dim_products", lambda: materialize(build_dim_products(cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]))),
-    ])
-    product_rows, customer_rows = dim_products.count(), dim_customers.count()
-    fact = materialize(build_fact_sales(
-        cleaned["crm_sales_details"], dim_products, dim_customers,
-        product_rows=product_rows, customer_rows=customer_rows,
-    ))
-    return Star(
-        customers=cleaned["crm_cust_info"], products=cleaned["crm_prd_info"], sales=cleaned["crm_sales_details"],
-        demographics=cleaned["erp_cust_az12"], locations=cleaned["erp_loc_a101"],
-        categories=cleaned["erp_px_cat_g1v2"],
-        dim_customers=dim_customers, dim_products=dim_products, fact_sales=fact,
-        customer_rows=customer_rows, product_rows=product_rows,
-    )
+
+_LOADS: dict[tuple[str, str, str], tuple[tuple, Star]] = {}
 
 
-_LOADS: dict[tuple[str, str, str], Star] = {}
+def _delivery(spark: SparkSession, raw_dir: str) -> tuple:
+    """What identifies the raw tables' present files: names, sizes and times of change."""
+    found = []
+    for table in silver.CLEANERS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{str(raw_dir).rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            found += sorted((table, f.getPath().getName(), f.getLen(), f.getModificationTime())
+                            for f in files.listStatus(path))
+    return tuple(found)
 
 
 def star_schema(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> Star:
-    """The star schema of the raw tables in ``raw_dir``, built once per application and load time."""
+    """The star schema of the raw tables in ``raw_dir``, kept until one of their files changes."""
     key = (spark.sparkContext.applicationId, str(raw_dir).rstrip("/"), as_of)
-    star = _LOADS.get(key)
-    if star is None:
-        cleaned = {t: silver.cleaned(spark, raw_dir, t, as_of) for t in silver.CLEANERS}
-        star = build_star(cleaned)
-        _LOADS[key] = star
-    star.publish()
-    return star
+    delivery = _delivery(spark, raw_dir)
+    known = _LOADS.get(key)
+    if known is None or known[0] != delivery:
+        known = _LOADS[key] = (delivery, Star(lambda table: silver.cleaned(spark, raw_dir, table, as_of)))
+    return known[1]
+
+
+def _published(df: DataFrame, view: str) -> DataFrame:
+    df.createOrReplaceTempView(view)
+    return df
 
 
 def dim_customers(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Customer dimension of the load, published as ``dim_customers``."""
-    return star_schema(spark, raw_dir, as_of).dim_customers
+    return _published(star_schema(spark, raw_dir, as_of).dim_customers, "dim_customers")
 
 
 def dim_products(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Product dimension of the load, published as ``dim_products``."""
-    return star_schema(spark, raw_dir, as_of).dim_products
+    return _published(star_schema(spark, raw_dir, as_of).dim_products, "dim_products")
 
 
 def fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Sales fact of the load, published as ``fact_sales``."""
-    return star_schema(spark, raw_dir, as_of).fact_sales
+    return _published(star_schema(spark, raw_dir, as_of).fact_sales, "fact_sales")
 
 
 # Reference SQL (DuckDB dialect) for the star schema over the raw tables.
