@@ -3,14 +3,16 @@
 Every string of ``WIDTH`` bytes belongs to its minimiser, the short piece inside it with the
 smallest hash. Equal strings have equal minimisers, so only strings whose minimiser occurs twice
 can repeat. Neighbouring strings mostly share one minimiser and form a stretch. Stretches with
-equal content settle all their strings at once; the strings of the remaining ones, at the edges
-of copied passages, are compared singly. No step needs more of the text than one document.
+equal content settle all their strings at once. The others are cut into blocks of ``BLOCK`` strings,
+counted from the minimiser. Blocks with equal content are settled too, and blocks whose common
+middle occurs nowhere else hold no repeat. Only the few blocks left, where a copied passage begins
+or ends, are compared string by string. No step needs more of the text than one document.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,16 @@ from strata.session import materialize
 WIDTH = 400
 #: Bytes in a minimiser.
 PIECE = 128
+#: Strings in a block.
+BLOCK = 16
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
 _UP = powers(np.uint64(_MULTIPLIER), 1 << 20)
 _DOWN = powers(np.uint64(pow(_MULTIPLIER, -1, 1 << 64)), 1 << 20)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
+#: Strings of one document that follow each other: ``lead`` bytes after the first string's start, their
+#: minimiser begins. Parts can share strings only within a ``group``; parts with equal ``content`` share all.
+_PART = "digest long, start long, count long, lead long, group long, content long"
 
 
 class _Hasher:
@@ -74,25 +81,41 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = owner[begin]
             yield pa.RecordBatch.from_arrays(
                 [part.column("key").take(pa.array(rows)), part.column("digest").take(pa.array(rows)),
-                 pa.array(begin - offsets[rows]), pa.array(count), pa.array(hasher(place, place + PIECE).view(np.int64)),
-                 pa.array(content.view(np.int64))], ["key", "digest", "start", "count", "piece", "content"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash every string of the listed stretches singly."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            data, _ = text_bytes(batch.column("text").slice(i, 1))
-            hasher, parts = _Hasher(data), batch.column("parts")[i].as_py()
-            start = np.concatenate([np.arange(p["start"], p["start"] + p["count"]) for p in parts])
-            piece = np.repeat([p["piece"] for p in parts], [p["count"] for p in parts])
-            copies = np.repeat([p["copies"] for p in parts], [p["count"] for p in parts])
-            one = pa.array(np.zeros(len(start), np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").slice(i, 1).take(one), batch.column("digest").slice(i, 1).take(one),
-                 pa.array(start), pa.array(piece), pa.array(copies),
-                 pa.array(hasher(start, start + WIDTH).view(np.int64))],
-                ["key", "digest", "start", "piece", "copies", "string"])
+                 pa.array(begin - offsets[rows]), pa.array(count), pa.array(place - begin),
+                 pa.array(hasher(place, place + PIECE).view(np.int64)), pa.array(content.view(np.int64))],
+                ["key", "digest", "start", "count", "lead", "group", "content"])
+
+
+def _divider(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the listed parts into blocks of ``size`` strings, counted from the minimiser."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data, _ = text_bytes(batch.column("text").slice(i, 1))
+                hasher, parts = _Hasher(data), batch.column("parts")[i].values
+                start, count, lead, group = (
+                    parts.field(name).to_numpy() for name in ("start", "count", "lead", "group"))
+                low = -lead // size
+                blocks = (count - lead - 1) // size - low + 1
+                part = np.repeat(np.arange(len(start)), blocks)
+                block = (low - np.cumsum(blocks) + blocks)[part] + np.arange(len(part))
+                place, edge = (start + lead)[part], block * size
+                first = np.maximum(edge, -lead[part])
+                number = np.minimum(edge + size, (count - lead)[part]) - first
+                begin = place + first
+                # Every string of a block holds the block's middle.
+                middle = hasher(place + edge + size - 1, place + edge + WIDTH)
+                content = hasher(begin, begin + number + WIDTH - 1) + mix((first - edge).astype(np.uint64))
+                groups = mix(group[part].view(np.uint64) + middle) + mix(block.astype(np.uint64))
+                one = pa.array(np.zeros(len(part), np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").slice(i, 1).take(one), batch.column("digest").slice(i, 1).take(one),
+                     pa.array(begin), pa.array(number), pa.array(-first), pa.array(groups.view(np.int64)),
+                     pa.array(content.view(np.int64)), parts.field("known").take(pa.array(part))],
+                    ["key", "digest", "start", "count", "lead", "group", "content", "known"])
+
+    return divide
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,31 +140,37 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
-    """Byte spans of ``rows`` (``key``, ``digest``, ``text``) that are covered by repeated strings, with overlaps."""
-    kind = rows.schema["key"].dataType.simpleString()
-    stretches = materialize(rows.mapInArrow(
-        _stretches, f"key {kind}, digest long, start long, count long, piece long, content long"))
-    contents = stretches.groupBy("piece", "content").agg(F.count("*").alias("copies"))
-    pieces = contents.groupBy("piece").agg(F.sum("copies").alias("all"), F.count("*").alias("contents"))
-    known = contents.join(pieces.where("all > 1"), "piece")
-    found = materialize(stretches.join(known, ["piece", "content"]))
-    whole = found.where("copies > 1").select(
+def _settle(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the spans of parts that occur again as a whole, and per document the parts to divide further.
+
+    Of equal parts one stands for all. It is ``known`` when its strings are settled and only serve to
+    find those of other parts.
+    """
+    contents = parts.groupBy("group", "content").agg(F.count("*").alias("copies"))
+    groups = contents.groupBy("group").agg(F.sum("copies").alias("all"), F.count("*").alias("contents"))
+    found = materialize(parts.join(contents.join(groups.where("all > 1").drop("all"), "group"), ["group", "content"]))
+    spans = found.where("copies > 1 and not known").select(
         "key", "digest", "start", (F.col("start") + F.col("count") + WIDTH - 1).alias("end"))
+    rest = (found.where("contents > 1").groupBy("group", "content")
+            .agg(F.min(F.struct("key", "digest", "start", "count", "lead")).alias("one"),
+                 F.max(F.col("known") | (F.col("copies") > 1)).alias("known"))
+            .groupBy("one.key", "one.digest")
+            .agg(F.collect_list(F.struct("one.start", "one.count", "one.lead", "group", "known")).alias("parts")))
+    return spans, rest
 
-    # A stretch that differs from others with its minimiser may still share some strings with them.
-    # Of equal stretches one stands for all.
-    part = F.struct("key", "digest", "start", "count")
-    edges = (found.where("contents > 1").groupBy("piece", "content", "copies").agg(F.min(part).alias("one"))
-             .select("one.*", "piece", "copies").groupBy("key", "digest")
-             .agg(F.collect_list(F.struct("start", "count", "piece", "copies")).alias("parts")))
-    strings = materialize(
-        rows.join(edges, ["key", "digest"]).dropDuplicates(["key", "digest"]).select("key", "digest", "text", "parts")
-        .mapInArrow(_strings, f"key {kind}, digest long, start long, piece long, copies long, string long"))
-    again = strings.groupBy("piece", "string").agg(F.count("*").alias("n")).where("n > 1")
-    single = strings.where("copies = 1").join(again, ["piece", "string"], "left_semi").select(
-        "key", "digest", "start", (F.col("start") + WIDTH).alias("end"))
-    return whole.unionByName(single)
+
+def repeated_spans(rows: DataFrame) -> DataFrame:
+    """Byte spans of ``rows`` (``key``, ``digest``, ``text``) that are covered by repeated strings, with overlaps."""
+    kind = f"key {rows.schema['key'].dataType.simpleString()}, {_PART}"
+    stretches = materialize(rows.mapInArrow(_stretches, kind))
+    spans, rest = _settle(stretches.withColumn("known", F.lit(False)))
+    for size in (BLOCK, 1):
+        divided = materialize(
+            rows.join(rest, ["key", "digest"]).dropDuplicates(["key", "digest"]).select("key", "digest", "text", "parts")
+            .mapInArrow(_divider(size), f"{kind}, known boolean"))
+        more, rest = _settle(divided)
+        spans = spans.unionByName(more)
+    return spans
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
