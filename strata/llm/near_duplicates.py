@@ -23,6 +23,8 @@ from strata.session import materialize
 HALVES = 12
 #: MinHash values that make up one short key.
 VALUES = 2
+#: 64-bit words in a set's parity sketch.
+SKETCH = 16
 _FACTORS = mix(np.arange(1, 2 * HALVES * VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 BUCKET = ["i", "j", "bucket"]
 _SIGNED = "id binary, n_shingles long, keys array<long>"
@@ -59,13 +61,28 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["key", "id", "n_shingles", "keys"])
 
 
+def _sketches(found: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A parity sketch for each shingle set: every shingle flips one of 64 * SKETCH bits.
+
+    Shingles that two sets share cancel out, so the sketches differ in no more bits than the sets in shingles.
+    """
+    filled = np.flatnonzero(np.diff(offsets))
+    sketch = np.zeros((len(offsets) - 1, SKETCH), np.uint64)
+    bit, word = np.uint64(1) << (found & np.uint64(63)), (found >> np.uint64(6)) % np.uint64(SKETCH)
+    if len(filled):
+        for k in range(SKETCH):
+            sketch[filled, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), offsets[:-1][filled])
+    return pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * SKETCH, sketch.view(np.int64).ravel())
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Return the name and the full shingle set of each text."""
+    """Return the name, the full shingle set and its sketch for each text."""
     for batch in batches:
         for part in slices(batch, "text"):
             found, offsets = shingles(*word_hashes(part.column("text")))
             sets = pa.ListArray.from_arrays(offsets.astype(np.int32), found.view(np.int64))
-            yield pa.RecordBatch.from_arrays([_names(found, offsets), sets], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [_names(found, offsets), sets, _sketches(found, offsets)], ["id", "shingles", "sketch"])
 
 
 def _linkable(sets: DataFrame, percent: int) -> DataFrame:
@@ -78,7 +95,7 @@ def _linkable(sets: DataFrame, percent: int) -> DataFrame:
            .groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor("owner").alias("owner")).where("n = 1")
            .groupBy("owner").agg(F.count("*").alias("own")))
     return (sets.withColumn("owner", owner).join(own, "owner", "left").withColumn("n", F.size("shingles"))
-            .select("id", "shingles", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+            .select("id", "shingles", "sketch", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
             .where(F.col("common") * 100 >= F.col("n") * percent))
 
 
@@ -103,27 +120,31 @@ def _apart(tables: DataFrame, nodes: DataFrame, found: DataFrame, percent: int)
 
     One of the two is always outside the table's largest component, so only those few are
     matched with the table's members. A pair is left out when the shingles that its two sets
-    share with any others are too few for a link.
+    share with any others are too few for a link, or when their sketches show too many differences.
     """
     members = materialize(tables.join(found, F.col("id") == F.col("node"), "left")
                           .select(*BUCKET, "id", F.coalesce("component", "id").alias("component")))
     sizes = members.groupBy(*BUCKET, "component").count()
     mixed = sizes.groupBy(BUCKET).agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
     members = (members.join(mixed.where("parts > 1").select(*BUCKET, F.col("main.component").alias("main")), BUCKET)
-               .join(nodes.select("id", "keys", "n", "common"), "id"))
+               .join(nodes.select("id", "keys", "sketch", "n", "common"), "id"))
     members = materialize(members)
     keys = lambda side: [F.col("keys")[k].alias(f"{side}{k}") for k in range(2 * HALVES)]
     one = members.where("component <> main").select(
         *BUCKET, F.col("id").alias("a"), F.col("component").alias("one"),
-        F.col("n").alias("n1"), F.col("common").alias("common1"), *keys("left"))
+        F.col("n").alias("n1"), F.col("common").alias("common1"),
+        F.col("sketch").alias("sketch1"), *keys("left"))
     other = members.select(*BUCKET, F.col("id").alias("b"), F.col("component").alias("other"),
-                           F.col("n").alias("n2"), F.col("common").alias("common2"), *keys("right"),
+                           F.col("n").alias("n2"), F.col("common").alias("common2"),
+                           F.col("sketch").alias("sketch2"), *keys("right"),
                            (F.col("component") == F.col("main")).alias("inside"))
     first = (F.col("i") == _first_match(0)) & (F.col("j") == _first_match(HALVES))
     most = F.least("common1", "common2")
     possible = most * 100 >= (F.col("n1") + F.col("n2") - most) * percent
+    apart = sum(F.bit_count(F.col("sketch1")[k].bitwiseXOR(F.col("sketch2")[k])) for k in range(SKETCH))
+    similar = apart * (100 + percent) <= (F.col("n1") + F.col("n2")) * (100 - percent)
     once = F.col("inside") | (F.col("a") < F.col("b"))
-    return (one.join(other, BUCKET).where((F.col("one") != F.col("other")) & once & possible & first)
+    return (one.join(other, BUCKET).where((F.col("one") != F.col("other")) & once & possible & first & similar)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -168,8 +189,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sets = materialize(
         documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
-        .select("text").mapInArrow(_sets, "id binary, shingles array<long>")
-        .groupBy("id").agg(F.first("shingles").alias("shingles")))
+        .select("text").mapInArrow(_sets, "id binary, shingles array<long>, sketch array<long>")
+        .groupBy("id").agg(F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch")))
     sets = materialize(_linkable(sets, percent))
     tables = tables.join(sets.select("id"), "id", "left_semi")
     leaders = tables.groupBy(BUCKET).agg(F.max(F.struct("weight", "id")).alias("leader"), F.count("*").alias("n"))
@@ -179,7 +200,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     links = materialize(_confirmed(pairs, sets, percent))
     found = connected_components(links)
     nodes = nodes.join(sets.drop("shingles"), "id")
-    late = _apart(tables.drop("b", "n", "weight"), nodes, found, percent).join(pairs, ["a", "b"], "left_anti")
+    late = materialize(_apart(tables.drop("b", "n", "weight"), nodes, found, percent)
+                       .join(pairs, ["a", "b"], "left_anti"))
     late = materialize(_confirmed(late, sets, percent))
     found = connected_components(links.unionByName(late)) if late.take(1) else found
 

@@ -88,7 +88,7 @@ def test_components_match_search(spark):
     assert {r.node: r.component for r in found.collect()} == {x: label[x] for a, b in edges if a != b for x in (a, b)}
 
 
-def test_repeats(documents, texts):
+def check_repeats(documents, texts):
     data = {i: (t or "").encode() for i, t in texts}
     seen = {}
     for body in data.values():
@@ -106,6 +106,41 @@ def test_repeats(documents, texts):
         assert found[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeats(documents, texts):
+    check_repeats(documents, texts)
+
+
+def test_repeats_of_nearly_the_width(spark):
+    """Shared passages from just under to just over the width, at any distance from their minimiser."""
+    chance, shared = random.Random(5), prose(6, 400)
+    texts = []
+    for n in range(60):
+        at = chance.randrange(1200)
+        passage = shared[at:at + repeats.WIDTH + chance.randrange(-3, 40)]
+        texts.append((n, f"{prose(100 + n, chance.randrange(90))}|{passage}|{prose(200 + n, 20)}"))
+    check_repeats(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
+def test_near_duplicates_in_a_group_of_versions(spark):
+    """Versions of one text with up to eight edits: some are linked only through others, some not at all."""
+    chance, texts = random.Random(7), []
+    for n in range(120):
+        words = prose(8, 150).split()
+        for k in range(chance.randrange(9)):
+            words[chance.randrange(150)] = f"edit{n}x{k}"
+        texts.append((n, " ".join(words)))
+    sets = {n: {tuple(t.split()[k:k + 5]) for k in range(146)} for n, t in texts}
+    label = {n: n for n in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = {n: low if c == high else c for n, c in label.items()}
+    found = result(near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {n: r.component_id for n, r in found.items()} == label
+    assert len(set(label.values())) > 1
+
+
 def test_mix_meets_targets(documents, texts):
     rows = mixing.mix_sources(documents).collect()
     assert len(rows) == len(texts)
