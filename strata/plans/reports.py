@@ -126,14 +126,6 @@ def category_revenue_yoy(spark: SparkSession, raw_dir: str, as_of: str = AS_OF)
     return joined.select("category", "order_year", "total_sales", "prev_year_sales", growth.cast("double").alias("growth"))
 
 
-def _levelled(df: DataFrame, levels: dict[int, str]) -> DataFrame:
-    gid = F.grouping_id()
-    level = None
-    for value, name in levels.items():
-        level = F.when(gid == value, name) if level is None else level.when(gid == value, name)
-    return df.withColumn("level", level)
-
-
 def sales_rollup_country_category(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Revenue by country and category with country subtotals and a grand total."""
     star = star_schema(spark, raw_dir, as_of)
