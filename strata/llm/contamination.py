@@ -1,7 +1,7 @@
 """Benchmark passages in documents, also when reworded: latent semantic search, then alignment.
 
 Benchmark passages are weighted by TF-IDF over hashed words, with document frequencies counted on
-the whole corpus, and a randomised singular value decomposition gives their main directions.
+the whole corpus, where copies of one passage count once, and a randomised singular value decomposition gives their main directions.
 Overlapping windows of every document are projected on these and compared by cosine with all
 passages. A candidate counts when its longest common subsequence with the passage is long enough.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.documents import read_documents, without
-from strata.llm.words import slices, word_hashes
+from strata.llm.words import mix, slices, word_hashes
 from strata.session import materialize
 
 BUCKETS = 1 << 16
@@ -33,11 +33,20 @@ ANSWER = 6
 #: Benchmark items that share one latent space and one pass over the documents. With no more items
 #: than directions, the projection loses nothing of a passage.
 BLOCK = 256
+#: Sketches of 32 bits that count a word's neighbourhoods, with an error of about a quarter.
+SKETCHES = 8
+_SEEN = [f"seen{i}" for i in range(SKETCHES // 2)]
+_FREQUENCIES = ", ".join(f"{name} long" for name in ["bucket", "documents", *_SEEN])
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count in how many of this partition's documents each bucket occurs."""
+    """Count in how many of this partition's documents each bucket occurs, and sketch between which words.
+
+    A sketch sets one bit for every neighbourhood of a word, lower ones more often, so that equal
+    neighbourhoods count once, in whatever partitions they are.
+    """
     counts, total = np.zeros(BUCKETS, np.int64), 0
+    seen = np.zeros(BUCKETS * SKETCHES * 32, bool)
     for batch in batches:
         for part in slices(batch, "text"):
             words, offsets = word_hashes(part.column("text"))
@@ -47,18 +56,42 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             once = np.diff(pairs, prepend=-1) != 0
             counts += np.bincount(pairs[once] % BUCKETS, minlength=BUCKETS)
             total += part.num_rows
+            around = words * np.uint64(3)
+            inside = owner[1:] == owner[:-1]
+            around[1:] += np.where(inside, words[:-1], np.uint64(0)) * np.uint64(5)
+            around[:-1] += np.where(inside, words[1:], np.uint64(0)) * np.uint64(7)
+            around = mix(around)
+            level = around >> np.uint64(32) | np.uint64(1 << 31)
+            level = np.log2((level & (~level + np.uint64(1))).astype(np.float64)).astype(np.int64)
+            seen[(buckets * SKETCHES + (around % np.uint64(SKETCHES)).astype(np.int64)) * 32 + level] = True
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array([*used, -1]), pa.array([*counts[used], total])], ["bucket", "documents"])
+    bits = np.packbits(seen.reshape(BUCKETS, -1)[used], axis=1, bitorder="little").view(np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([*used, -1]), pa.array([*counts[used], total]), *(pa.array([*x, 0]) for x in bits.T)],
+        ["bucket", "documents", *_SEEN])
+
+
+def _neighbourhoods(bits: np.ndarray) -> np.ndarray:
+    """Number of distinct neighbourhoods that set so many bits of a sketch on average."""
+    counts = np.geomspace(1, 1e11, 1000)
+    chances = 0.5 ** np.arange(1, 32) / SKETCHES
+    return np.interp(bits, SKETCHES * -np.expm1(counts[:, None] * np.log1p(-chances)).sum(axis=1), counts)
 
 
 def _rarity(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every bucket, 0 for common ones."""
-    counts = documents.select("text").mapInArrow(_frequencies, "bucket long, documents long")
-    counts = counts.groupBy("bucket").agg(F.sum("documents").alias("documents")).toPandas().set_index("bucket")
+    """Inverse document frequency of every bucket, 0 for common ones.
+
+    A word that mostly occurs between the same neighbours belongs to a copied passage. It counts
+    once for each neighbourhood, as its copies would make it look common.
+    """
+    counts = documents.select("text").mapInArrow(_frequencies, _FREQUENCIES)
+    counts = counts.groupBy("bucket").agg(F.sum("documents").alias("documents"), sum(
+        F.bit_count(F.bit_or(x)) for x in _SEEN).alias("bits")).toPandas().set_index("bucket")
     found = np.zeros(BUCKETS)
     total = int(counts["documents"].get(-1, 0))
     counts = counts.drop(index=-1, errors="ignore")
-    found[counts.index] = counts["documents"]
+    apart = _neighbourhoods(counts["bits"].to_numpy(np.float64))
+    found[counts.index] = np.where(apart < 0.7 * counts["documents"], apart, counts["documents"])
     return np.where(found > COMMON * total + 1, 0, np.log((total + 2) / (found + 1))).astype(np.float32)
 
 
@@ -89,7 +122,7 @@ def latent_directions(passages: DataFrame, rarity: np.ndarray, rounds: int = 3,
     Returns the buckets that the passages use and the vectors' values there. The matrix stays
     distributed; the driver adds up one row per bucket used by the BLOCK passages at hand.
     """
-    used = passages.select("text").mapInArrow(_frequencies, "bucket long, documents long").select("bucket")
+    used = passages.select("text").mapInArrow(_frequencies, _FREQUENCIES).select("bucket")
     used = np.sort(used.where("bucket >= 0").distinct().toPandas()["bucket"].to_numpy(np.int64))
     place = np.zeros(BUCKETS, np.int32)
     place[used] = np.arange(len(used))

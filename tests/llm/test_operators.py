@@ -204,6 +204,16 @@ def test_benchmark_passages(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 0), (101, 1)}
 
 
+@pytest.mark.parametrize("copies, others", [(2, 8), (100, 200)])
+def test_benchmark_passage_in_many_documents(spark, copies, others):
+    item = prose(50, 40)
+    rows = [(i, f"{prose(1000 + i, 30)} {item} {prose(2000 + i, 30)}") for i in range(copies)]
+    rows += [(copies + i, prose(3000 + i, 90)) for i in range(others)]
+    found = contamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(copies))
+
+
 def test_resampling_drops_what_labels_reject(spark):
     """Made-up junk shares a few words that good texts never use."""
     rows = [(i, prose(i, 60) + (" junkword spamword" * 5 if i % 4 == 0 else "")) for i in range(400)]
