@@ -21,7 +21,6 @@ from strata.llm.words import mix, slices, word_hashes
 from strata.session import materialize
 
 BUCKETS = 1 << 16
-DIRECTIONS = 256
 WINDOW, STEP = 48, 16
 COSINE = 0.3
 #: Words in more than this share of the documents say nothing about a passage.
@@ -30,8 +29,8 @@ COMMON = 0.05
 SURE, LIKELY = 0.8, 0.6
 #: Words at the end of a passage that hold its answer.
 ANSWER = 6
-#: Benchmark items that share one latent space and one pass over the documents. With no more items
-#: than directions, the projection loses nothing of a passage.
+#: Benchmark items, on average, that share one latent space and one pass over the documents. The space
+#: has a direction for each item of the block, so the projection loses nothing of a passage.
 BLOCK = 256
 #: Sketches of 32 bits that count a word's neighbourhoods, with an error of about a quarter.
 SKETCHES = 8
@@ -115,7 +114,7 @@ def _multiplier(rarity: np.ndarray, place: np.ndarray,
     return multiply
 
 
-def latent_directions(passages: DataFrame, rarity: np.ndarray, rounds: int = 3,
+def latent_directions(passages: DataFrame, rarity: np.ndarray, directions: int, rounds: int = 3,
                       seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Main right singular vectors of the passages' TF-IDF matrix, by randomised subspace iteration.
 
@@ -126,7 +125,7 @@ def latent_directions(passages: DataFrame, rarity: np.ndarray, rounds: int = 3,
     used = np.sort(used.where("bucket >= 0").distinct().toPandas()["bucket"].to_numpy(np.int64))
     place = np.zeros(BUCKETS, np.int32)
     place[used] = np.arange(len(used))
-    basis = np.random.default_rng(seed).standard_normal((len(used), DIRECTIONS)).astype(np.float32)
+    basis = np.random.default_rng(seed).standard_normal((len(used), directions)).astype(np.float32)
     for _ in range(rounds):
         parts = passages.select("text").mapInArrow(_multiplier(rarity, place, basis), "row int, sums array<float>")
         found = parts.toArrow().combine_chunks()
@@ -251,7 +250,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str = "d
     found = documents.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        search = _searcher(chosen.toPandas(), *latent_directions(chosen, rarity), rarity)
+        local = chosen.toPandas()
+        search = _searcher(local, *latent_directions(chosen, rarity, len(local)), rarity)
         found = found.unionByName(documents.mapInArrow(search, schema))
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "share", "answered")
 

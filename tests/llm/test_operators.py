@@ -214,6 +214,16 @@ def test_benchmark_passage_in_many_documents(spark, copies, others):
     assert sorted(r.doc_id for r in found.collect()) == list(range(copies))
 
 
+def test_benchmark_of_uneven_blocks(spark):
+    """Chance deals more than the average number of items to a block; short ones must not get lost there."""
+    items = [(i, prose(5000 + i, 5 if i % 10 == 0 else 45)) for i in range(600)]
+    spread = F.pmod(F.xxhash64("item_id", "text"), F.lit(2)) == 0
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    benchmark = benchmark.where(spread).unionByName(benchmark.where(~spread).limit(150))
+    found = contamination.benchmark_passages(benchmark.withColumnRenamed("item_id", "doc_id"), benchmark)
+    assert {r.doc_id for r in found.where("doc_id = item_id").collect()} == {r.item_id for r in benchmark.collect()}
+
+
 def test_resampling_drops_what_labels_reject(spark):
     """Made-up junk shares a few words that good texts never use."""
     rows = [(i, prose(i, 60) + (" junkword spamword" * 5 if i % 4 == 0 else "")) for i in range(400)]
