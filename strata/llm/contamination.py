@@ -1,6 +1,6 @@
 """Benchmark passages in documents, also when reworded: latent semantic search, then alignment.
 
-Benchmark passages are weighted by TF-IDF over hashed words, with document frequencies counted on
+Benchmark passages are cut into stretches as long as a window. These are weighted by TF-IDF over hashed words, with document frequencies counted on
 the whole corpus, where copies of one passage count once, and a randomised singular value decomposition gives their main directions.
 Overlapping windows of every document are projected on these and compared by cosine with all
 passages. A candidate counts when its longest common subsequence with the passage is long enough.
@@ -29,8 +29,8 @@ COMMON = 0.05
 SURE, LIKELY = 0.8, 0.6
 #: Words at the end of a passage that hold its answer.
 ANSWER = 6
-#: Benchmark items, on average, that share one latent space and one pass over the documents. The space
-#: has a direction for each item of the block, so the projection loses nothing of a passage.
+#: Stretches of benchmark items, on average, that share one latent space and one pass over the documents.
+#: The space has a direction for each stretch of the block, so the projection loses nothing of it.
 BLOCK = 256
 #: Sketches of 32 bits that count a word's neighbourhoods, with an error of about a quarter.
 SKETCHES = 8
@@ -164,9 +164,8 @@ def _searcher(items: pd.DataFrame, used: np.ndarray, basis: np.ndarray,
     place = np.cumsum(known) - 1
     energy = rarity.astype(np.float64) ** 2
     words, offsets = word_hashes(pa.array(items["text"], pa.string()))
-    # Long items are searched for by every stretch of WINDOW words, and aligned whole.
-    stretches = [(i, s) for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:]))
-                 for s in range(a, max(a + 1, b - WINDOW // 2), WINDOW) if b > a]
+    # Long items are searched for by their stretches of WINDOW words, and aligned whole.
+    stretches = [(i, offsets[i] + s) for i, starts in enumerate(items["starts"]) for s in starts]
     buckets = (words & np.uint64(BUCKETS - 1)).astype(np.int64)
     inside = [buckets[s:min(s + WINDOW, offsets[i + 1])] for i, s in stretches]
     targets = np.array([space[place[x[known[x]]]].sum(axis=0) for x in inside], np.float32).reshape(-1, basis.shape[1])
@@ -207,10 +206,12 @@ def _searcher(items: pd.DataFrame, used: np.ndarray, basis: np.ndarray,
                 close = window[rich] @ targets
                 close[close * np.sqrt(whole[rich])[:, None] < lengths / 2] = 0  # holds less than half of the passage
                 near, item = np.nonzero(close >= COSINE)
-                near = rich[near]
+                near, item = np.divmod(np.unique(rich[near] * len(passages) + of[item]), len(passages))
                 hits: dict[tuple[int, int], tuple[float, bool]] = {}
-                for at, i in zip(near.tolist(), of[item].tolist()):
+                for at, i in zip(near.tolist(), item.tolist()):
                     row, passage = int(owner[at]), passages[i]
+                    if hits.get((row, i)) == (1.0, True):
+                        continue
                     margin = len(passage) + STEP
                     region = words[max(offsets[row], starts[at] - margin):
                                    min(offsets[row + 1], starts[at] + WINDOW + margin)].tolist()
@@ -235,25 +236,32 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str = "d
     """Find the documents that contain a benchmark item, word for word or reworded.
 
     Returns ``key``, ``item``, ``share`` (of the item's words found in order) and ``answered``
-    (whether its last words, which hold the answer, are there too): one row per document and item
-    found. Every window of every document is searched. Items are taken in blocks of BLOCK, each
-    searched for in one pass. Null and empty texts match nothing on either side; equal rows give
+    (whether its last words, which hold the answer, are there too): one row per key and item found.
+    Every window of every document is searched. Items are cut into stretches of WINDOW words and
+    these taken in blocks of about BLOCK, each searched for in one pass. Null and empty texts match nothing on either side; equal rows give
     equal results. Other columns are not read.
     """
     documents = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    items = materialize(benchmark.select(F.col(item).alias("item"), F.col(passage).alias("text"))
-                        .where(F.length(F.trim("text")) > 0))
+    items = benchmark.select(F.col(item).alias("item"), F.col(passage).alias("text")).distinct().withColumn(
+        "words", F.filter(F.split("text", r"\s+"), lambda word: word != "")).where(F.size("words") > 0)
+    last = F.greatest(F.size("words") - WINDOW // 2 - 1, F.lit(0))
+    items = materialize(items.select("*", F.xxhash64("item", "text").alias("id"),
+                                     F.sequence(F.lit(0), last, F.lit(WINDOW)).alias("starts")))
     kinds = f"key {documents.schema['key'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}"
     schema = f"{kinds}, share double, answered boolean"
     rarity = _rarity(documents)
-    blocks = -(-items.count() // BLOCK)
+    blocks = -(-(items.agg(F.sum(F.size("starts"))).first()[0] or 0) // BLOCK)
     found = documents.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        local = chosen.toPandas()
-        search = _searcher(local, *latent_directions(chosen, rarity, len(local)), rarity)
-        found = found.unionByName(documents.mapInArrow(search, schema))
-    return found.select(F.col("key").alias(key), F.col("item").alias(item), "share", "answered")
+        chosen = items.withColumn("starts", F.filter(
+            "starts", lambda s: F.pmod(F.xxhash64("id", s), F.lit(blocks)) == block)).where(F.size("starts") > 0)
+        stretches = chosen.select(F.explode(F.transform(
+            "starts", lambda s: F.array_join(F.slice("words", s + 1, WINDOW), " "))).alias("text"))
+        local = chosen.select("item", "text", "starts").toPandas()
+        space = latent_directions(stretches, rarity, int(local["starts"].str.len().sum()))
+        found = found.unionByName(documents.mapInArrow(_searcher(local, *space, rarity), schema))
+    best = found.groupBy("key", "item").agg(F.max(F.struct("share", "answered")).alias("best"))
+    return best.select(F.col("key").alias(key), F.col("item").alias(item), "best.share", "best.answered")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:

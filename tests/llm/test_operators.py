@@ -224,6 +224,15 @@ def test_benchmark_of_uneven_blocks(spark):
     assert {r.doc_id for r in found.where("doc_id = item_id").collect()} == {r.item_id for r in benchmark.collect()}
 
 
+def test_long_benchmark_passages(spark):
+    items = [(i, prose(7000 + i, 2000 if i < 10 else 40)) for i in range(200)]
+    rows = [(i, f"{prose(8000 + i, 100)} {items[i][1]} {prose(9000 + i, 100)}") for i in range(10)]
+    rows += [(100 + i, prose(8100 + i, 300)) for i in range(100)]
+    found = contamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(10)]
+
+
 def test_resampling_drops_what_labels_reject(spark):
     """Made-up junk shares a few words that good texts never use."""
     rows = [(i, prose(i, 60) + (" junkword spamword" * 5 if i % 4 == 0 else "")) for i in range(400)]
