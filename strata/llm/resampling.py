@@ -25,10 +25,10 @@ from strata.session import materialize
 BUCKETS = 1 << 19
 #: Counts at which a bucket's own evidence outweighs the prior.
 PRIOR = 1.0
-#: A bucket only counts when target and corpus differ by this many standard errors and by this
-#: log ratio. Else the sum of a long document would be made of many meaningless small terms.
+#: A bucket only counts when target and corpus differ by this many standard errors. Else the sum of a
+#: long document would be made of many meaningless small terms. The ratio itself has no lower limit: when
+#: much of the corpus is good, no word can be many times as frequent in good documents as in all.
 ERRORS = 3.0
-RATIO = 2.0
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +80,7 @@ def _ratios(counts: DataFrame) -> pd.DataFrame:
     corpus, target = counts.agg(F.sum("corpus"), F.sum("target")).first()
     expected = F.col("corpus") * ((target or 0) / (corpus or 1))
     ratio = F.log((F.col("target") + PRIOR) / (expected + PRIOR))
-    clear = (F.abs(F.col("target") - expected) > ERRORS * F.sqrt(expected + 1)) & (F.abs(ratio) >= RATIO)
+    clear = F.abs(F.col("target") - expected) > ERRORS * F.sqrt(expected + 1)
     return counts.where(clear & (F.col("bucket") > 0)).select("bucket", ratio.cast("float").alias("ratio")).toPandas()
 
 

@@ -243,6 +243,15 @@ def test_resampling_drops_what_labels_reject(spark):
     assert sum(i in kept for i, _ in rows if i % 4) >= 290
 
 
+def test_words_of_good_documents_speak_for_others(spark):
+    """Half of these made-up documents are good, so their words are at most twice as frequent there."""
+    rows = [(i, prose(i, 60) + (" careful thorough" if i % 2 else "")) for i in range(400)]
+    labels = [(i, i % 2, 0) for i in range(380)]
+    weights = result(resampling.importance_weights(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        labels, "doc_id long, quality int, toxic int")), "key")
+    assert all(weights[i].weight > 0 for i in range(381, 400, 2))
+
+
 def test_licences(spark):
     rows = [(1, prose(1, 40) + "\nReleased under the MIT License.\n" + prose(2, 9)), (2, None), (3, ""),
             (4, "Licensed under the Apache License, Version 2.0."), (5, "The licence of the bar was renewed."), (6, prose(3, 50))]
