@@ -3,8 +3,9 @@
 Candidates for the second kind are long runs of encoding characters. Three tests compare each
 with what its inferred encoding (hexadecimal, base 32 or base 64) would look like if it held
 ordinary words or numbers: a chi-squared test of how evenly characters are used, a test of the
-number of runs of one character class, and one of the correlation between neighbours. A
-candidate's p-value is the largest of the three, so all must find it random. The share of false
+number of runs of one character class, and one of the correlation between neighbours. The first
+two are nearly independent on ordinary strings, so their evidence is added up. Ordinary strings are
+as little correlated as random ones, so the third only speaks against a candidate. The share of false
 discoveries is then limited by Benjamini and Hochberg's rule within each class of length, as
 short strings are seldom conclusive. All of it is done by DataFrame operations.
 """
@@ -26,8 +27,8 @@ FORMATS = [
 CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
 HEX, BASE32, BASE64 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
-#: Chance that two characters are equal in numbers written as hexadecimal, and in words.
-_EQUAL = {16: 0.1, 32: 0.066, 64: 0.066}
+#: Chance that two characters are equal in numbers written as hexadecimal, and in words and identifiers.
+_EQUAL = {16: 0.1, 64: 0.06}
 #: Share of false discoveries that is accepted.
 FALSE = 0.01
 _STEPS = 200
@@ -64,26 +65,30 @@ def randomness(text: Column) -> Column:
     size = F.when(hexadecimal, 16).when(base32, 32).otherwise(64)
     alphabet = F.when(hexadecimal, HEX).when(base32, BASE32).otherwise(BASE64)
     body = F.when(hexadecimal, F.lower(text)).otherwise(F.translate(F.rtrim(text, F.lit("=")), "-_", "+/"))
-    n = F.length(body).cast("double")
+    n = F.greatest(F.length(body).cast("double"), F.lit(2.0))
     letters = F.split(body, "")
     count = lambda c: (n - F.length(F.replace(body, c))).cast("double")
     equal = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda s, c: s + count(c) * (count(c) - 1))
     chance = F.when(size == 16, _EQUAL[16]).otherwise(_EQUAL[64])
     # The chi-squared statistic against even use is size / n * (equal + n) - n, so it grows with ``equal``.
-    spread = F.sqrt(2 * n * n * chance * (1 - chance) + 4 * n * n * n * F.when(size == 16, 0.0).otherwise(0.0011))
-    even = _below((equal - n * (n - 1) * chance) / spread)
+    spread = F.sqrt(2 * chance * (1 - chance) / (n * n) + F.when(size == 16, 0.0).otherwise(0.025 ** 2))
+    even = (chance - equal / (n * (n - 1))) / spread
 
     classes = F.translate(body, BASE64, "A" * 26 + "a" * 26 + "0" * 10 + "++")
     runs = F.length(F.regexp_replace(classes, r"(.)\1*", "x")).cast("double")
-    changes = _below(-(runs - 1 - 0.1 * n) / F.sqrt(0.09 * n))
+    # Identifiers join words by capitals, digits and signs, which the smaller alphabets lack.
+    usual = F.when(size == 64, 0.265).otherwise(0.1)
+    changes = ((runs - 1) / (n - 1) - usual) / F.when(
+        size == 64, F.greatest(0.38 / F.sqrt(n), F.lit(0.055))).otherwise(0.3 / F.sqrt(n))
 
     values = F.transform(letters, lambda c: F.instr(alphabet, c).cast("double"))
     mean = F.aggregate(values, F.lit(0.0), lambda s, v: s + v) / n
     spread2 = F.aggregate(values, F.lit(0.0), lambda s, v: s + (v - mean) * (v - mean))
     product = F.aggregate(F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values)),
                                      lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda s, v: s + v)
-    serial = _below((F.abs(product / F.greatest(spread2, F.lit(1e-9))) - 0.7) * F.sqrt(n))
-    return F.greatest(even, changes, serial)
+    related = F.abs(product / F.greatest(spread2, F.lit(1e-9)))
+    against = F.greatest((related - 0.15) * F.sqrt(n) / 0.6 - 2, F.lit(0.0))
+    return _below(against - (even + changes) / 2 ** 0.5)
 
 
 def _cuts(found: DataFrame) -> dict[int, float]:

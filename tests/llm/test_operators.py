@@ -167,6 +167,21 @@ def test_secrets(spark):
     assert sum(spans[10 + i] == [("random", 4, 68)] for i in range(20)) >= 19
 
 
+def test_short_secrets_among_identifiers(spark):
+    """The keys and identifiers are made up for this test."""
+    chance, lengths = random.Random(4), (20, 24, 32, 40)
+    words = "user account request handler create update invoice default session manager report customer value".split()
+    rows = [(1000 * n + i, "".join(chance.choices(secrets.BASE64[:62], k=n))) for n in lengths for i in range(50)]
+    for i in range(200):
+        parts = chance.choices(words, k=3 + i % 4)
+        rows.append((i, "_".join(parts) if i % 2 else "".join(x.title() for x in parts)))
+    rows += [(500, "=" * 30), (501, "-" * 30)]
+    found = result(secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")))
+    for n in lengths:
+        assert sum(len(found[1000 * n + i].spans) == 1 for i in range(50)) >= 40, n
+    assert sum(len(found[i].spans) > 0 for i in [*range(200), 500, 501]) <= 4
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 200
     pages = [(1, "http://a", long), (2, None, long), (3, "b\r\nX: y", None), (4, "c", "short"), (5, "d", "short")]
