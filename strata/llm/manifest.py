@@ -25,28 +25,26 @@ from strata.session import materialize
 #: Neighbours that share a parent.
 FAN = 3
 #: Tree levels between two stored node rows.
-LEVELS = 4
+LEVELS = 7
 BLOCK = FAN ** LEVELS
-ROOT = "root"
 _FOLDED = "struct<top: binary, steps: array<array<struct<left: binary, right: binary>>>>"
-_ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB_SQL = """
 WITH RECURSIVE climb(member, up, folded, proof, subroot, root) AS (
     SELECT member, up,
            aggregate(steps, received, (h, s) -> unhex(sha2(lower(hex(concat(s.left, h, s.right))), 256))),
            aggregate(steps, X'', (p, s) -> concat(p, s.left, s.right)),
-           CAST(NULL AS BINARY), CAST(NULL AS BINARY)
+           CASE WHEN ends_group THEN top END, CAST(NULL AS BINARY)
     FROM {members}
     UNION ALL
     SELECT member, node.up,
            aggregate(steps, folded, (h, s) -> unhex(sha2(lower(hex(concat(s.left, h, s.right))), 256))),
            aggregate(steps, proof, (p, s) -> concat(p, s.left, s.right)),
-           coalesce(subroot, CASE WHEN node.heads_group THEN node.digest END),
-           CASE WHEN node.up IS NULL THEN node.digest END
+           coalesce(subroot, CASE WHEN node.ends_group THEN node.top END),
+           CASE WHEN node.up IS NULL THEN node.top END
     FROM climb JOIN {nodes} node ON climb.up = node.id
 )
-SELECT * FROM climb WHERE up IS NULL
+SELECT * FROM climb WHERE up IS NULL LIMIT ALL
 """
 
 
@@ -102,41 +100,35 @@ def _placed(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
             .withColumn("pos", F.col("at") - F.col("first") + F.col("before")))
 
 
-def _linked(rows: DataFrame, level: int, top: Column) -> DataFrame:
-    """Link each row to the node above its block: ``top`` where the tree ends there."""
+def _linked(rows: DataFrame, level: int, end: Column) -> DataFrame:
+    """Link each row to the node above its block, whose digest is ``top``; where the tree ends there, to ``end``."""
     blocks = rows.groupBy("tree", F.floor(F.col("pos") / BLOCK).alias("block")).agg(
         F.max("total").alias("total"), F.sort_array(F.collect_list(F.struct("pos", "id", "digest", "rest"))).alias("rows"))
     folded = blocks.withColumn("fold", F.arrow_udf(_fold_blocks, _FOLDED)("rows.digest", "total"))
     above = F.concat_ws("/", "tree", F.lit(level + 1), "block")
     return materialize(folded.select(
-        "tree", "block", "total", F.when(F.col("total") <= BLOCK, top).otherwise(above).alias("up"),
-        F.col("fold.top").alias("top"), F.explode(F.arrays_zip("rows", "fold.steps").alias("x")).alias("x"))
-        .select("tree", "block", "total", "up", "top", "x.rows.*", "x.steps"))
-
-
-def _tree(rows: DataFrame, top: Column) -> tuple[DataFrame, list[DataFrame], DataFrame]:
-    """Build all levels over ``rows``: the linked rows, the node rows above them, and each tree's last digest."""
-    lowest = linked = _linked(rows, 0, top)
-    level, nodes, ends = 0, [], []
-    while True:
-        heads = linked.where(F.col("pos") % BLOCK == 0)
-        ends.append(heads.where(F.col("total") <= BLOCK).select("tree", F.col("top").alias("digest")))
-        rest = heads.where(F.col("total") > BLOCK)
-        if not rest.take(1):
-            break
-        level += 1
-        linked = _linked(rest.select(
+        "tree", "block", "total", (F.col("total") <= BLOCK).alias("ends"), F.col("fold.top").alias("top"),
+        F.when(F.col("total") <= BLOCK, end).otherwise(above).alias("up"),
+        F.explode(F.arrays_zip("rows", "fold.steps").alias("x")).alias("x"))
+        .select("tree", "block", "total", "ends", "top", "up", "x.rows.pos", "x.rows.id", "x.rows.rest", "x.steps"))
+
+
+def _tree(rows: DataFrame, end: Column) -> list[DataFrame]:
+    """Build all levels over ``rows``, lowest first."""
+    levels = [_linked(rows, 0, end)]
+    while (rest := levels[-1].where((F.col("pos") % BLOCK == 0) & ~F.col("ends"))).take(1):
+        levels.append(_linked(rest.select(
             "tree", F.col("block").alias("pos"), F.ceil(F.col("total") / BLOCK).alias("total"), F.col("up").alias("id"),
-            F.col("top").alias("digest"), F.lit(None).cast("string").alias("rest")), level, top)
-        nodes.append(linked)
-    for more in ends[1:]:
-        ends[0] = ends[0].unionByName(more)
-    return lowest, nodes, ends[0]
+            F.col("top").alias("digest"), F.lit(None).cast("string").alias("rest")), len(levels), end))
+    return levels
 
 
 @dataclass
 class Manifest:
-    """``members``: the rows given, each with its link upwards; ``nodes``: all node rows above them."""
+    """``members``: the rows given, as the struct ``member``; ``nodes``: the node rows above them.
+
+    Both hold the link ``up`` (null at the root), the ``steps`` to that node and its digest ``top``.
+    """
 
     members: DataFrame
     nodes: DataFrame
@@ -144,8 +136,8 @@ class Manifest:
     @property
     def root(self) -> str | None:
         """The digest of the whole dataset in hexadecimal; None when it has no rows."""
-        row = self.nodes.where(F.col("id") == ROOT).first()
-        return row.digest.hex() if row else None
+        row = self.nodes.where("up IS NULL").first()
+        return row.top.hex() if row else None
 
 
 def build_manifest(rows: DataFrame, key: str, group: str, digest: str = "digest") -> Manifest:
@@ -156,39 +148,37 @@ def build_manifest(rows: DataFrame, key: str, group: str, digest: str = "digest"
     All columns of ``rows`` are kept, whatever their names.
     """
     leaves = rows.select(F.col(group).alias("group"), F.col(key).alias("key"), F.col(digest).alias("digest"),
-                         F.struct(*rows.columns).alias("rest"))
-    placed = materialize(_placed(leaves, "group", ["key", "digest"]))
-    members, nodes, ends = _tree(placed.withColumn("id", F.lit(None).cast("string")), F.col("tree").cast("string"))
-    names = placed.where("pos = 0").select("tree", "group")
-    heads = ends.join(names, "tree").select(
-        F.lit(0).alias("all"), "group", "digest", F.col("tree").cast("string").alias("id"))
-    heads = _placed(heads, "all", ["group"]).withColumn("tree", F.lit(-1)).withColumn("rest", F.lit(None).cast("string"))
-    groups, upper, last = _tree(heads, F.lit(ROOT))
-    node = lambda df, heads_group: df.select("id", "up", "digest", "steps", F.lit(heads_group).alias("heads_group"))
-    table = node(groups, True)
-    for more in [*nodes, *upper]:
-        table = table.unionByName(node(more, False))
-    table = table.unionByName(last.select(
-        F.lit(ROOT).alias("id"), F.lit(None).cast("string").alias("up"), "digest",
-        F.array().cast("array<struct<left: binary, right: binary>>").alias("steps"), F.lit(False).alias("heads_group")))
-    return Manifest(members.select("rest", "up", "steps"), materialize(table))
-
-
-def verify_members(manifest: Manifest, received: str) -> DataFrame:
+                         F.struct(*rows.columns).alias("rest"), F.lit(None).cast("string").alias("id"))
+    leaves = _placed(leaves, "group", ["key", "digest"])
+    lowest, *nodes = _tree(leaves, F.col("tree").cast("string"))
+    tops = lowest
+    for more in nodes:
+        tops = tops.drop("rest").unionByName(more.drop("rest"))
+    heads = tops.where("ends AND pos = 0").select("tree", F.col("top").alias("digest")).join(
+        leaves.where("pos = 0").select("tree", "group"), "tree")
+    heads = _placed(heads.select(F.lit(0).alias("all"), "group", "digest", F.col("tree").cast("string").alias("id"),
+                                 F.lit(None).cast("string").alias("rest")), "all", ["group"])
+    upper = _tree(heads, F.lit(None).cast("string"))
+    link = lambda df, *names, ends=F.col("ends"): df.select(*names, "up", "steps", "top", ends.alias("ends_group"))
+    found = [link(df, "id") for df in nodes] + [link(df, "id", ends=F.lit(False)) for df in upper]
+    table = found[0]
+    for more in found[1:]:
+        table = table.unionByName(more)
+    return Manifest(link(lowest, F.col("rest").alias("member")), materialize(table))
+
+
+def verify_members(manifest: Manifest, received: str, keep: list[str] | None = None) -> DataFrame:
     """Check the digests in the members' column ``received`` against the root.
 
-    Returns one row per member: all its columns as the struct ``member``, and in hexadecimal
-    ``subroot`` (its group's last digest), ``root``, ``proof`` (the siblings on its way, in order),
-    ``folded`` (the root that the received digest leads to), and ``verified``. A null digest is never verified.
+    Returns one row per member: its columns (only those in ``keep``, if given) as the struct
+    ``member``, and in hexadecimal ``subroot`` (its group's last digest), ``root``, ``proof`` (the
+    siblings on its way, in order), ``folded`` (the root that the received digest leads to), and
+    ``verified``. A null digest is never verified.
     """
-    spark = manifest.members.sparkSession
-    members = manifest.members.select(F.col("rest").alias("member"), "up", "steps", F.col(f"rest.{received}").alias("received"))
-    limit = spark.conf.get(_ROW_LIMIT, None)
-    spark.conf.set(_ROW_LIMIT, -1)
-    try:
-        found = materialize(spark.sql(CLIMB_SQL, members=members, nodes=bounded_broadcast(manifest.nodes)))
-    finally:
-        spark.conf.unset(_ROW_LIMIT) if limit is None else spark.conf.set(_ROW_LIMIT, limit)
+    member = F.struct(*(f"member.{name}" for name in keep)) if keep else F.col("member")
+    members = manifest.members.select(
+        member.alias("member"), "up", "steps", "top", "ends_group", F.col(f"member.{received}").alias("received"))
+    found = manifest.nodes.sparkSession.sql(CLIMB_SQL, members=members, nodes=bounded_broadcast(manifest.nodes))
     text = lambda name: F.lower(F.hex(name)).alias(name)
     return found.select("member", text("subroot"), text("root"), text("proof"), text("folded"),
                         F.coalesce(F.col("folded") == F.col("root"), F.lit(False)).alias("verified"))

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.manifest import BLOCK, ROOT, build_manifest, row_digest, verify_members
+from strata.llm.manifest import BLOCK, build_manifest, row_digest, verify_members
 
 #: Besides the columns that count, the rows carry names that the operator uses itself.
 SCHEMA = "doc_id long, source string, text string, received string, id int, up int, steps int, pos int"
@@ -63,7 +63,7 @@ def verified(spark, rows):
     return manifest, [tuple(row) for row in found.collect()]
 
 
-@pytest.mark.parametrize("sizes", [[1], [3, 1, 2], [1] * 100, [BLOCK, BLOCK + 1, 7], [BLOCK * BLOCK + 5, 82]])
+@pytest.mark.parametrize("sizes", [[1], [3, 1, 2], [1] * 100, [BLOCK, BLOCK + 1, 7], [2 * BLOCK + 5, 82]])
 def test_matches_plain_trees(spark, sizes):
     """Single rows, many groups, full blocks, and a group that holds almost all rows."""
     rows = [(i * 7 % 100_003, f"s{g}" if g else None, f"text {i}", f"text {i}" if i % 3 else "changed")
@@ -72,7 +72,7 @@ def test_matches_plain_trees(spark, sizes):
     assert sorted(found) == sorted(expected(rows))
     assert manifest.root == found[0][3]
     above = {row.id for row in manifest.nodes.collect()}
-    assert ROOT in above and {row.up for row in manifest.members.collect()} <= above
+    assert {row.up for row in manifest.members.collect()} <= above
 
 
 def test_nulls_long_texts_and_repeated_rows(spark):
@@ -93,12 +93,3 @@ def test_missing_digest_is_not_verified(spark):
     rows = rows.withColumn("came", F.when(F.col("id") != 2, F.col("digest")))
     found = verify_members(build_manifest(rows, "id", "source"), "came")
     assert {r.id: r.verified for r in found.select("member.id", "verified").collect()} == {i: i != 2 for i in range(5)}
-
-
-def test_session_keeps_its_row_limit(spark):
-    spark.conf.set("spark.sql.cteRecursionRowLimit", 77)
-    try:
-        verified(spark, [(1, "a", "b", "b")])
-        assert spark.conf.get("spark.sql.cteRecursionRowLimit") == "77"
-    finally:
-        spark.conf.unset("spark.sql.cteRecursionRowLimit")
