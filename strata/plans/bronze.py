@@ -1,21 +1,18 @@
 """Raw load: delivered extract files to the six raw tables, with rejected lines kept aside.
 
-Each table's lines are classified once (the classification is persisted while its
-valid rows and its rejects are written), the file-name filter reaches the scan,
-and the six tables load concurrently.
+One scan of the lines feeds all seven tables.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import RAW, RAW_TABLES
 from ..sources import extract
-from ..sources.store import TableStore, new_run_id, run_concurrently
+from ..sources.store import TableStore, Written, new_run_id
 
 REJECTS_TABLE = "extract_rejects"
 
@@ -59,36 +56,36 @@ def extract_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     return extract.extract_rejects(extract.read_extract_lines(spark, raw_dir))
 
 
-def _load_one(lines: DataFrame, table: str, store: TableStore, run_id: str) -> tuple:
-    started = time.monotonic()
-    classified = extract.classify_lines(extract.lines_of(lines, table), RAW[table]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = classified.where("_valid").select(*[f.name for f in RAW[table].fields])
-        written = store.write("bronze", table, rows, run_id)
-        rejected = classified.where(~F.col("_valid")).select("file_name", "line_no", "line")
-        n_rejected = store.write_part("bronze", REJECTS_TABLE, "table_name", table, rejected, run_id)
-    finally:
-        classified.unpersist()
-    return table, written.row_count, n_rejected, time.monotonic() - started
-
+def write_extracts(lines: DataFrame, store: TableStore, run_id: str) -> list[tuple[Written, int]]:
+    """Write the six raw tables and the rejects from one scan of the extract lines, without publishing them.
 
-def load_extracts(spark: SparkSession, lines: DataFrame, store: TableStore, run_id: str) -> list[tuple]:
-    """Write the six raw tables and the rejects table from extract lines; one report row per table.
-
-    The six tables are independent and load concurrently; each table's lines are
-    classified once and kept while its rows and its rejects are written.
+    The scan is written partitioned by table, with rejected lines as a seventh part, and rows
+    are counted on the way. Returns each version with its number of rejected lines, the rejects last.
     """
-    tasks = [(t, (lambda t=t: _load_one(lines, t, store, run_id))) for t in RAW_TABLES]
-    report = run_concurrently(tasks)
-    store.publish_parts("bronze", REJECTS_TABLE, run_id, sum(r[2] for r in report))
-    return report
+    found = extract.classify_all(lines)
+    part = F.when(F.col("_valid"), F.col("table_name")).otherwise(REJECTS_TABLE)
+    folder, started = f"{store.root}/bronze/v={run_id}", time.monotonic()
+    counts = [F.count(F.when((F.col("table_name") == t) & (F.col("_valid") == ok), 1)).alias(f"{t}_{ok}".lower())
+              for t in RAW_TABLES for ok in (True, False)]
+    seen = Observation(f"bronze.{run_id}")
+    try:
+        (found.observe(seen, *counts).withColumn("part", part).drop("_valid")
+         .write.partitionBy("part").mode("errorifexists").parquet(folder))
+    except Exception as exc:
+        raise RuntimeError(f"load of bronze.{', bronze.'.join(RAW_TABLES)} failed: {exc}") from exc
+    n, seconds = seen.get, time.monotonic() - started
+    version = lambda t, rows, schema: Written("bronze", t, f"{folder}/part={t}", rows, seconds, schema.json())
+    loaded = [(version(t, n[f"{t}_true"], RAW[t]), n[f"{t}_false"]) for t in RAW_TABLES]
+    rejects = found.select("file_name", "line_no", "line", "table_name").schema
+    return loaded + [(version(REJECTS_TABLE, sum(x for _, x in loaded), rejects), 0)]
 
 
 def load_bronze(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load the extract files held in ``raw_dir`` into the raw layer and report rows loaded and rejected."""
-    store = store or TableStore(spark)
-    report = load_extracts(spark, extract.read_extract_lines(spark, raw_dir), store, new_run_id())
+    store, run_id = store or TableStore(spark), new_run_id()
+    loaded = write_extracts(extract.read_extract_lines(spark, raw_dir), store, run_id)
+    store.publish([w for w, _ in loaded], run_id)
+    report = [(w.table_name, w.row_count, rejected, w.seconds) for w, rejected in loaded[:-1]]
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_rejected bigint, seconds double")
 
 

@@ -15,7 +15,7 @@ from ..operators import joins, quality, windows
 from ..functions.text import key_prefix, match_key
 from ..schemas import RAW_TABLES
 from ..sources.raw import read_raw
-from ..sources.store import TableStore, new_run_id
+from ..sources.store import Snapshot, TableStore, new_run_id
 from . import gold
 from .gold import star_sql
 
@@ -256,8 +256,11 @@ SUITE = {
 }
 
 
-def quality_check_suite(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Run the standard checks, keep each one's rows in the store and report how many each returned."""
+def quality_check_suite(spark: SparkSession, raw_dir: str | Snapshot, store: TableStore | None = None) -> DataFrame:
+    """Run the standard checks, keep each one's rows in the store and report how many each returned.
+
+    They run on the raw tables in a folder and what is built from them, or on the published tables of a snapshot.
+    """
     store = store or TableStore(spark)
     planned = {name: check(spark, raw_dir) for name, check in SUITE.items()}
     written = store.write_all("quality", planned, new_run_id())

@@ -18,7 +18,7 @@ from ..functions import codes
 from ..operators import cleanse, joins, windows
 from ..schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from ..session import materialize
-from ..sources.store import run_concurrently
+from ..sources.store import Snapshot, run_concurrently
 from . import silver
 
 
@@ -150,6 +150,17 @@ class Star:
         return self.fact_sales.join(joins.bounded_broadcast(side, self.product_rows), "product_key", how)
 
 
+class PublishedStar(Star):
+    """The star schema as published, with the cleaned tables of the same snapshot; nothing is rebuilt."""
+
+    def __init__(self, published: Snapshot):
+        super().__init__(lambda table: published.read("silver", table))
+        for name in ("dim_customers", "dim_products", "fact_sales"):
+            self._built[name] = published.read("gold", name)
+        self._built["customer_rows"] = published["gold", "dim_customers"].row_count
+        self._built["product_rows"] = published["gold", "dim_products"].row_count
+
+
 def build_star(cleaned: dict[str, DataFrame]) -> Star:
     """The star schema of the six cleaned tables, keyed by raw name."""
     return Star(cleaned.__getitem__)
@@ -170,8 +181,13 @@ def _delivery(spark: SparkSession, raw_dir: str) -> tuple:
     return tuple(found)
 
 
-def star_schema(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> Star:
-    """The star schema of the raw tables in ``raw_dir``, kept until one of their files changes."""
+def star_schema(spark: SparkSession, raw_dir: str | Snapshot, as_of: str = AS_OF) -> Star:
+    """The star schema of the raw tables in ``raw_dir``, kept until one of their files changes.
+
+    Given a snapshot instead of a folder, it is the star schema published there.
+    """
+    if isinstance(raw_dir, Snapshot):
+        return PublishedStar(raw_dir)
     key = (spark.sparkContext.applicationId, str(raw_dir).rstrip("/"), as_of)
     delivery = _delivery(spark, raw_dir)
     known = _LOADS.get(key)

@@ -85,6 +85,26 @@ def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def classify_all(lines: DataFrame) -> DataFrame:
+    """Data lines of all extract families in one pass: ``table_name``, ``_valid``, and every raw table's columns.
+
+    A line fills the columns of its own table, and only if it is valid.
+    """
+    table = F.coalesce(*(F.when(F.col("file_name").startswith(EXTRACT_PREFIX[t]), t) for t in RAW))
+    data = lines.select("file_name", "line_no", "line", table.alias("table_name")).where(
+        F.col("table_name").isNotNull() & (F.col("line_no") != 1) & (F.col("line") != ""))
+    own = lambda t: F.col("table_name") == t
+    split = data.select("*", F.coalesce(*(F.when(own(t), line_is_valid(F.col("line"), RAW[t])) for t in RAW)).alias("_valid"),
+                        F.split("line", ",", -1).alias("_parts"))
+    columns: dict[str, list[Column]] = {}
+    for t in RAW:
+        for i, field in enumerate(RAW[t].fields):
+            text = F.nullif(F.get("_parts", F.lit(i)), F.lit(""))
+            columns.setdefault(field.name, []).append(F.when(own(t) & F.col("_valid"), _typed(field.dataType, text)))
+    return split.select("file_name", "line_no", "line", "table_name", "_valid",
+                        *(F.coalesce(*found).alias(name) for name, found in columns.items()))
+
+
 def lines_of(lines: DataFrame, table: str) -> DataFrame:
     """The extract lines of one raw table's files (pushed to the scan as a prefix filter)."""
     return lines.where(F.col("file_name").startswith(EXTRACT_PREFIX[table]))
@@ -168,13 +188,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``\\n`` ends a line, so carriage returns stay in the text. Files are read in
     splits by many tasks: each line's position within its split comes from the
     row id, and each split's offset within its file from a table of one row per
-    split, so no file has to pass through a single task.
+    split, so no file has to pass through a single task. Folders are searched at any depth.
     """
     from pyspark.sql import Window
 
     from ..session import materialize
 
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),

@@ -8,18 +8,21 @@ from pyspark.sql import types as T
 
 from ..operators.cleanse import conform_schema
 from ..schemas import RAW, RAW_TABLES
+from .store import Snapshot
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table from ``folder`` as stored."""
+def read_table(spark: SparkSession, folder: str | Snapshot, name: str) -> DataFrame:
+    """A raw table as stored: from a folder of Parquet tables, or as published in a snapshot."""
+    if isinstance(folder, Snapshot):
+        return folder.read("bronze", name)
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str | Snapshot, name: str) -> DataFrame:
     """A raw table with its declared columns, order and types."""
     return conform_schema(read_table(spark, folder, name), RAW[name])
 

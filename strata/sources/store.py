@@ -1,25 +1,32 @@
 """Layer tables that are replaced whole and stay readable if a load fails.
 
-Each write goes to a new version folder ``<root>/<layer>/<table>/v=<run>``; only
-after the write has committed is a one-row record appended to the table's
-publication log ``<root>/_published/<layer>/<table>``. Readers take the newest
-published version, so a failed or stopped load leaves the previous version in
-place and a rerun never appends to it.
+Each write goes to a new version folder ``<root>/<layer>/<table>/v=<run>``, which nobody
+reads until it is published. Publishing appends one small file to a log; for the warehouse's own
+layers this file names a version of every table that changes, so tables published together
+switch together, wherever a run may stop. A ``Snapshot`` is what one reading of that log gives:
+readers of several tables take all of them from the same snapshot.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_LOG_SCHEMA = "version string, path string, row_count bigint, published_at timestamp"
+_LOG_SCHEMA = ("version string, layer string, table_name string, path string, row_count bigint, columns string, "
+               "refresh string, published_at timestamp")
+
+# Layers whose tables are published through one common log.
+WAREHOUSE_LAYERS = ("bronze", "silver", "gold", "reports")
 
 
 # Independent tables written at the same time; Spark runs their jobs side by side.
@@ -54,11 +61,39 @@ def default_root(spark: SparkSession) -> str:
 
 @dataclass
 class Written:
+    """One complete version of a table; ``columns`` is its schema as JSON."""
+
     layer: str
     table_name: str
     path: str
     row_count: int
     seconds: float
+    columns: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table with its declared columns; a table without rows may have no files."""
+        schema = StructType.fromJson(json.loads(self.columns))
+        return spark.read.schema(schema).parquet(self.path) if self.row_count else spark.createDataFrame([], schema)
+
+
+@dataclass
+class Snapshot:
+    """The published version of every warehouse table at one moment; it never changes.
+
+    Jobs that take a folder of raw tables take a snapshot as well and then read what was published.
+    """
+
+    spark: SparkSession
+    tables: dict[tuple[str, str], Written]
+    refresh: str | None = None
+
+    def __getitem__(self, table: tuple[str, str]) -> Written:
+        if table not in self.tables:
+            raise LookupError(f"{table[0]}.{table[1]} has never been published")
+        return self.tables[table]
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        return self[layer, table].read(self.spark)
 
 
 def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -82,10 +117,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
-        self._known: dict[tuple[str, str], str] = {}
 
     def log_path(self, layer: str, table: str) -> str:
-        return f"{self.root}/_published/{layer}/{table}"
+        name = "warehouse" if layer in WAREHOUSE_LAYERS else f"{layer}/{table}"
+        return f"{self.root}/_published/{name}"
 
     def write(self, layer: str, table: str, df: DataFrame, run_id: str, publish: bool = True) -> Written:
         """Write a complete new version of ``layer.table`` and publish it; count rows while writing.
@@ -102,58 +137,85 @@ class TableStore:
             rows = int(obs.get["rows"])
         except Exception as exc:
             raise RuntimeError(f"load of {layer}.{table} failed: {exc}") from exc
-        written = Written(layer, table, path, rows, time.monotonic() - started)
+        written = Written(layer, table, path, rows, time.monotonic() - started, df.schema.json())
         if publish:
-            self.publish(written, run_id)
+            self.publish([written], run_id)
         return written
 
-    def publish(self, written: Written, run_id: str) -> None:
-        """Make a written version the current one."""
-        self._publish(written.layer, written.table_name, run_id, written.path, written.row_count)
-
-    def write_all(self, layer: str, tables: dict[str, DataFrame], run_id: str,
+    def write_all(self, layer: str, tables: dict[str, DataFrame], run_id: str, publish: bool = True,
                   workers: int = DEFAULT_CONCURRENT_WRITES) -> list[Written]:
-        """Write several independent tables of one layer concurrently; each is published when complete."""
-        tasks = [(name, (lambda n=name, d=df: self.write(layer, n, d, run_id))) for name, df in tables.items()]
-        return run_concurrently(tasks, workers)
-
-    def write_part(self, layer: str, table: str, part_col: str, part_value: str, df: DataFrame, run_id: str) -> int:
-        """Write one part of a table version (``part_col=part_value``); publish with ``publish_parts``."""
-        path = f"{self.root}/{layer}/{table}/v={run_id}/{part_col}={part_value}"
-        obs = Observation(f"{layer}.{table}.{part_value}.{run_id}")
-        try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        except Exception as exc:
-            raise RuntimeError(f"load of {layer}.{table} ({part_value}) failed: {exc}") from exc
-        return int(obs.get["rows"])
+        """Write several independent tables of one layer concurrently, then publish them together."""
+        written = run_concurrently(
+            [(name, (lambda n=name, d=df: self.write(layer, n, d, run_id, publish=False))) for name, df in tables.items()],
+            workers)
+        if publish:
+            self.publish(written, run_id)
+        return written
 
-    def publish_parts(self, layer: str, table: str, run_id: str, rows: int) -> None:
-        """Publish a table version whose parts have all been written."""
-        self._publish(layer, table, run_id, f"{self.root}/{layer}/{table}/v={run_id}", rows)
+    def publish(self, written: list[Written], run_id: str, refresh: str | None = None) -> None:
+        """Make written versions the current ones, those of the warehouse's layers all at once.
 
-    def _publish(self, layer: str, table: str, version: str, path: str, rows: int) -> None:
-        record = self.spark.createDataFrame(
-            [(version, path, rows)], "version string, path string, row_count bigint",
-        ).withColumn("published_at", F.current_timestamp())
-        record.coalesce(1).write.mode("append").parquet(self.log_path(layer, table))
-        self._known[(layer, table)] = path
+        ``refresh`` names the whole refresh that these tables come from, if they are one.
+        """
+        logs: dict[str, list[tuple]] = {}
+        for w in written:
+            logs.setdefault(self.log_path(w.layer, w.table_name), []).append(
+                (run_id, w.layer, w.table_name, w.path, w.row_count, w.columns, refresh, datetime.now()))
+        for path, records in logs.items():
+            self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+    def _newest(self, log: DataFrame) -> dict[tuple[str, str], Written]:
+        """The last record of each table in a publication log."""
+        rows = log.groupBy("layer", "table_name").agg(
+            F.max(F.struct("version", "path", "row_count", "columns")).alias("r")).collect()
+        return {(x.layer, x.table_name): Written(x.layer, x.table_name, x.r.path, x.r.row_count, 0.0, x.r.columns)
+                for x in rows}
+
+    def snapshot(self) -> Snapshot:
+        """All warehouse tables as published now."""
+        log = read_if_present(self.spark, self.log_path("gold", ""), _LOG_SCHEMA)
+        if log is None:
+            return Snapshot(self.spark, {})
+        last = log.where("refresh IS NOT NULL").agg(F.max(F.struct("version", "refresh")).alias("r")).first().r
+        return Snapshot(self.spark, self._newest(log), last.refresh if last else None)
+
+    def refresh_before(self, refresh: str | None) -> Snapshot:
+        """The tables of the last whole refresh that was made before ``refresh``."""
+        log = read_if_present(self.spark, self.log_path("gold", ""), _LOG_SCHEMA)
+        earlier = log.where(F.col("refresh") < refresh) if log is not None and refresh else None
+        found = earlier.agg(F.max("refresh").alias("r")).first().r if earlier is not None else None
+        if found is None:
+            raise LookupError(f"no earlier refresh has been published under {self.root}")
+        return Snapshot(self.spark, self._newest(earlier.where(F.col("refresh") == found)), found)
+
+    def current(self, layer: str, table: str) -> Written | None:
+        """The newest published version of ``layer.table``, or None."""
+        log = read_if_present(self.spark, self.log_path(layer, table), _LOG_SCHEMA)
+        return self._newest(log.where((F.col("layer") == layer) & (F.col("table_name") == table))).get(
+            (layer, table)) if log is not None else None
 
     def path_of(self, layer: str, table: str) -> str | None:
         """Folder of the newest published version of ``layer.table``, or None."""
-        if (layer, table) in self._known:
-            return self._known[(layer, table)]
-        log = read_if_present(self.spark, self.log_path(layer, table), _LOG_SCHEMA)
-        row = log.agg(F.max(F.struct("version", "path")).alias("v")).first() if log is not None else None
-        return row.v.path if row and row.v else None
+        found = self.current(layer, table)
+        return found.path if found else None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        path = self.path_of(layer, table)
-        if path is None:
+        found = self.current(layer, table)
+        if found is None:
             raise LookupError(f"{layer}.{table} has never been published under {self.root}")
-        return self.spark.read.parquet(path)
+        return found.read(self.spark)
+
+    def publish_views(self, database: str = "star", layer: str = "gold") -> None:
+        """Expose the published tables of a layer as views, for this session and for others.
 
-    def publish_view(self, layer: str, table: str, view: str | None = None) -> DataFrame:
-        """Expose the current version under a view name that later queries scan like a table."""
-        df = self.read(layer, table)
-        df.createOrReplaceTempView(view or table)
-        return df
+        ``<database>.<table>`` is a view in the catalogue, bound to the published version: every session
+        on the same catalogue reads it, and only the next publication moves it. The same names without
+        a database are views of this session.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for (of, table), written in sorted(self.snapshot().tables.items()):
+            if of == layer:
+                names = ", ".join(f"`{f.name}`" for f in written.read(self.spark).schema)
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT {names} "
+                               f"FROM parquet.`{written.path.replace('`', '``')}`")
+                written.read(self.spark).createOrReplaceTempView(table)

@@ -48,7 +48,7 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
 
 
 # Bumped whenever a job's output or state changes shape, so old checkpoints are not resumed.
-STREAM_LAYOUT_VERSION = 1
+STREAM_LAYOUT_VERSION = 2
 
 
 def job_folder(store: TableStore, job: str, source_dir: str, file_glob: str | None, as_of: str = "") -> str:

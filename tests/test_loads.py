@@ -71,7 +71,7 @@ def test_unpublished_version_stays_invisible(spark, tmp_path):
     store.write("gold", "t", spark.range(3), new_run_id())
     staged = store.write("gold", "t", spark.range(7), new_run_id(), publish=False)
     assert store.read("gold", "t").count() == 3
-    store.publish(staged, new_run_id())
+    store.publish([staged], new_run_id())
     assert TableStore(spark, store.root).read("gold", "t").count() == 7
 
 
