@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import AS_OF
 from ..functions import codes
@@ -21,12 +22,15 @@ from ..sources.store import TableStore, new_run_id
 def clean_customers(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """One current record per customer id, names trimmed, codes decoded, load time stamped."""
     df = cleanse.drop_null_keys(raw, ["cst_id"])
-    df = windows.latest_per_key(df, ["cst_id"], newest="cst_create_date")
+    return decode_customers(windows.latest_per_key(df, ["cst_id"], newest="cst_create_date"), as_of)
+
+
+def decode_customers(df: DataFrame, as_of: str = AS_OF, schema: StructType = CLEAN["crm_cust_info"]) -> DataFrame:
+    """Customer records with names trimmed, codes decoded and the load time stamped; no row is added or dropped."""
     df = cleanse.trim_columns(df, ["cst_firstname", "cst_lastname"])
     df = cleanse.decode_values(df, "cst_marital_status", codes.MARITAL_STATUS, codes.MARITAL_STATUS_UNKNOWN)
     df = cleanse.decode_values(df, "cst_gndr", codes.CRM_GENDER, codes.CRM_GENDER_UNKNOWN)
-    df = cleanse.stamp_load_time(df, as_of)
-    return cleanse.conform_schema(df, CLEAN["crm_cust_info"])
+    return cleanse.conform_schema(cleanse.stamp_load_time(df, as_of), schema)
 
 
 def clean_products(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:

@@ -119,7 +119,8 @@ class TableStore:
         self.root = (root or default_root(spark)).rstrip("/")
 
     def log_path(self, layer: str, table: str) -> str:
-        name = "warehouse" if layer in WAREHOUSE_LAYERS else f"{layer}/{table}"
+        """The log that ``layer.table`` is published through; parts of a table (``table/part``) share one."""
+        name = "warehouse" if layer in WAREHOUSE_LAYERS else f"{layer}/{table.split('/')[0]}"
         return f"{self.root}/_published/{name}"
 
     def write(self, layer: str, table: str, df: DataFrame, run_id: str, publish: bool = True) -> Written:
@@ -188,11 +189,14 @@ class TableStore:
             raise LookupError(f"no earlier refresh has been published under {self.root}")
         return Snapshot(self.spark, self._newest(earlier.where(F.col("refresh") == found)), found)
 
+    def versions(self, layer: str, table: str) -> dict[tuple[str, str], Written]:
+        """The newest version of everything published through the log of ``layer.table``."""
+        log = read_if_present(self.spark, self.log_path(layer, table), _LOG_SCHEMA)
+        return self._newest(log) if log is not None else {}
+
     def current(self, layer: str, table: str) -> Written | None:
         """The newest published version of ``layer.table``, or None."""
-        log = read_if_present(self.spark, self.log_path(layer, table), _LOG_SCHEMA)
-        return self._newest(log.where((F.col("layer") == layer) & (F.col("table_name") == table))).get(
-            (layer, table)) if log is not None else None
+        return self.versions(layer, table).get((layer, table))
 
     def path_of(self, layer: str, table: str) -> str | None:
         """Folder of the newest published version of ``layer.table``, or None."""

@@ -7,49 +7,32 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import AS_OF
-from ..operators import windows
-from ..plans.delivery import current_customer_records
-from ..plans.silver import CLEAN_CUSTOMERS_SQL, clean_customers
-from ..schemas import RAW
-from ..sources.store import TableStore, empty_version
+from ..plans.delivery import cleaned_customers, customer_table, merge_customers
+from ..plans.silver import CLEAN_CUSTOMERS_SQL
+from ..sources.store import TableStore
 from .common import job_folder, raw_stream, run_to_end
 
 
 def stream_customer_latest(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
                            file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each micro-batch of customer records into the current records by id; return the cleaned table.
+    """Merge each micro-batch of customer records into the stored customers by id; return the cleaned table.
 
-    The chosen raw record per id is the state, kept as a table; a batch competes
-    only with the stored records of the ids it carries. The rule is a minimum over
-    a total order, so the result does not depend on arrival order and a replayed
-    batch changes nothing.
+    A batch rewrites only the buckets that hold one of its ids. The rule is a minimum over a total
+    order, so the result does not depend on arrival order and a replayed batch changes nothing.
     """
     store = store or TableStore(spark)
     folder = job_folder(store, "customer_latest", raw_dir, file_glob, as_of)
-    table = folder.rsplit("/", 1)[1]
-
-    published = {"yes": store.path_of("customer_latest_records", table) is not None}
+    table = customer_table(store, folder.rsplit("/", 1)[1])
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        if published["yes"]:
-            current = store.read("customer_latest_records", table)
-            records = windows.upsert_latest(current, batch, ["cst_id"], "cst_create_date")
-        else:
-            records = current_customer_records(batch)
-        run = f"{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        store.write("customer_latest_records", table, records, run)
-        store.write("customer_latest", table, clean_customers(store.read("customer_latest_records", table), as_of), run)
-        published["yes"] = True
+        merge_customers(table, batch, f"{epoch:012d}-{uuid.uuid4().hex[:8]}", as_of)
 
     stream = raw_stream(spark, raw_dir, "crm_cust_info", file_glob, max_files_per_trigger)
     query = (stream.writeStream.queryName("stream_customer_latest")
              .option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(merge)
              .trigger(availableNow=True).start())
     run_to_end(query)
-    if not published["yes"]:
-        empty = spark.createDataFrame([], RAW["crm_cust_info"])
-        store.write("customer_latest", table, clean_customers(empty, as_of), empty_version())
-    return store.read("customer_latest", table)
+    return cleaned_customers(table)
 
 
 # Reference SQL (DuckDB dialect): the cleaned customers once the whole raw table has arrived.
