@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import match_key
+from ..session import materialize
 
 # Default ceiling for broadcasting a checked side, in estimated bytes.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -56,15 +57,18 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     Adaptive execution can split only the preserved side of a left join, so keys
     that hold many right-side rows are salted: their right rows are spread over
     ceil(rows / ``hot_rows``) salts and the matching left rows are repeated once per
-    salt. Hot keys are found by a count pre-aggregated per partition; that table
-    has at most (right rows / ``hot_rows``) rows, so broadcasting it is bounded.
-    Every left-right pair is produced exactly once.
+    salt. Hot keys are found by a count pre-aggregated per partition; without any, this
+    is a plain join. Every left-right pair is produced exactly once, also when a task is
+    run again: the right side is stored before its rows draw their salts.
     """
     counts = right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("_hk")).agg(
         F.count(F.lit(1)).alias("_hn"))
     hot = counts.where(F.col("_hn") > hot_rows).select(
         "_hk", F.ceil(F.col("_hn") / F.lit(hot_rows)).cast("int").alias("_salts"))
-    hot = F.broadcast(hot)
+    hot = materialize(hot)
+    if not hot.take(1):
+        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+    hot, right = bounded_broadcast(hot), materialize(right)
     salted_right = right.join(hot, F.col(right_key) == F.col("_hk"), "left").withColumn(
         "_salt", F.when(F.col("_salts").isNotNull(), F.floor(F.rand(23) * F.col("_salts")).cast("int"))
         .otherwise(F.lit(0))).drop("_hk", "_salts")

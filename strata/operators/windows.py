@@ -66,8 +66,10 @@ def stage_by_range(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     partition, then checkpoints, because range bounds are sampled and the callers
     read the same partitions more than once. A random last sort key spreads rows
     that tie on the whole order (copies) over several partitions; ``order`` should
-    be total apart from such copies, which are interchangeable.
+    be total apart from such copies, which are interchangeable. The rows are stored before
+    they get that key, so a task that is run again draws the same keys for the same rows.
     """
+    df = materialize(df)
     sort = _order_columns(order) + [F.col(_SALT).asc()]
     staged = (
         df.withColumn(_SALT, F.rand(17))
@@ -143,6 +145,22 @@ def close_intervals(df: DataFrame, key: str, start: str, tie_break: Sequence[str
     return joined.select(*df.columns, F.date_sub(next_start.cast("date"), 1).alias(end_out))
 
 
+def running_max(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the largest ``value`` among the rows of the same ``key`` that come before a row in ``order``.
+
+    Rows are range-partitioned by key and order. Each partition looks back within itself only, and the
+    largest value of a key's earlier partitions comes from a table of one row per partition and key.
+    """
+    staged = stage_by_range(df, [key, order])
+    parts = staged.groupBy(_BUCKET, F.col(key).alias("_rk")).agg(F.max(value).alias("_top"))
+    earlier = Window.partitionBy("_rk").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(F.col(_BUCKET).alias("_rb"), "_rk", F.max("_top").over(earlier).alias("_carried"))
+    within = Window.partitionBy(_BUCKET, key).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    joined = staged.withColumn("_within", F.max(value).over(within)).join(
+        carried, (F.col(_BUCKET) == F.col("_rb")) & F.col(key).eqNullSafe(F.col("_rk")), "left")
+    return joined.select(*df.columns, F.greatest("_within", "_carried").alias(name))
+
+
 def upsert_latest(current: DataFrame, delivery: DataFrame, keys: Sequence[str], newest: str) -> DataFrame:
     """Merge delivered rows into a one-row-per-key table under the ``latest_per_key`` rule.
 

@@ -49,10 +49,11 @@ def customer_rfm_scores(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -
 
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, k: int = 4,
-                             seed: int = 7, max_iter: int = 40) -> DataFrame:
+                             seed: int = 7, rounds: int = 40) -> DataFrame:
     """Segment buying customers by k-means on standardised recency, frequency and log spend.
 
-    Lloyd iterations run until the centres move less than the tolerance; the
+    Lloyd iterations run until the centres move less than the tolerance: should ``rounds`` of
+    them not be enough, they start again with twice as many. The
     segment number is ordered by mean spend, 1 being the highest-spending segment.
     The per-customer measures are materialised first, since every iteration reads them.
     """
@@ -63,8 +64,12 @@ def customer_segments_kmeans(spark: SparkSession, raw_dir: str, as_of: str = AS_
     feats = measures.withColumn("_log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")))
     vec = VectorAssembler(inputCols=["recency_days", "frequency", "_log_monetary"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="_features",
-                   predictionCol="_cluster").fit(scaled)
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=rounds, tol=1e-4, featuresCol="_features",
+                       predictionCol="_cluster").fit(scaled)
+        if model.summary.numIter < rounds:
+            break
+        rounds *= 2
     assigned = model.transform(scaled).select("customer_key", "recency_days", "frequency", "monetary", "_cluster")
     order = assigned.groupBy("_cluster").agg(F.avg("monetary").alias("_spend"))
     order = order.select("_cluster", F.row_number().over(

@@ -22,15 +22,23 @@ def monthly_category_revenue(star) -> DataFrame:
 
 
 def linear_trend_forecast(monthly: DataFrame, horizon: int) -> DataFrame:
-    """Least-squares line through each category's months, extended ``horizon`` months past its last."""
-    origin = monthly.agg(F.min("month_start")).scalar()
-    t = F.months_between("month_start", origin).cast("double")
+    """Least-squares line through each category's months, extended ``horizon`` months past the last month of all.
+
+    A category's history runs from its first month to the last month of the whole table; months
+    without sales count as zero, which needs no rows: only the sums over the months depend on them.
+    """
+    origin, end = monthly.agg(F.min("month_start").alias("a"), F.max("month_start").alias("z")).first()
+    t = F.months_between("month_start", F.lit(origin)).cast("double")
     y = F.col("revenue").cast("double")
     fit = monthly.groupBy("category").agg(
-        F.count(F.lit(1)).alias("history_months"), F.sum(t).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(t * t).alias("sxx"), F.sum(t * y).alias("sxy"),
-        F.max("month_start").alias("last_month"), F.max(t).alias("last_t"),
-    )
+        F.min(t).alias("first_t"), F.sum(y).alias("sy"), F.sum(t * y).alias("sxy"),
+    ).withColumn("last_month", F.lit(end)).withColumn("last_t", F.months_between("last_month", F.lit(origin)).cast("double"))
+    squares = lambda x: x * (x + 1) * (2 * x + 1) / 6  # 1 + 4 + 9 + ... + x * x
+    fit = fit.withColumns({
+        "history_months": (F.col("last_t") - F.col("first_t") + 1).cast("long"),
+        "sx": (F.col("last_t") + F.col("first_t")) * (F.col("last_t") - F.col("first_t") + 1) / 2,
+        "sxx": squares(F.col("last_t")) - squares(F.col("first_t") - 1),
+    })
     n = F.col("history_months")
     denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
@@ -47,5 +55,5 @@ def linear_trend_forecast(monthly: DataFrame, horizon: int) -> DataFrame:
 
 
 def monthly_sales_forecast(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, horizon: int = 3) -> DataFrame:
-    """Forecast revenue per category for the ``horizon`` months after each category's last month."""
+    """Forecast revenue per category for the ``horizon`` months after the last month with sales."""
     return linear_trend_forecast(monthly_category_revenue(star_schema(spark, raw_dir, as_of)), horizon)

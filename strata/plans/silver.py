@@ -15,7 +15,7 @@ from .. import AS_OF
 from ..functions import codes
 from ..operators import cleanse, windows
 from ..schemas import CLEAN, RAW
-from ..sources.raw import read_raw
+from ..sources.raw import read_table, require_declared
 from ..sources.store import TableStore, new_run_id
 
 
@@ -99,8 +99,10 @@ def conform_raw(df: DataFrame, table: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, raw_dir: str, table: str, as_of: str = AS_OF) -> DataFrame:
-    """The cleaned form of one raw table, unwritten."""
-    return CLEANERS[table](read_raw(spark, raw_dir, table), as_of)
+    """The cleaned form of one raw table, unwritten; a table that is not as declared is refused."""
+    raw = read_table(spark, raw_dir, table)
+    require_declared(table, raw.schema)
+    return CLEANERS[table](conform_raw(raw, table), as_of)
 
 
 def _refresh(spark: SparkSession, raw_dir: str, table: str, as_of: str, store: TableStore | None) -> DataFrame:

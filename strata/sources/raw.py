@@ -53,6 +53,14 @@ def schema_conformance(spark: SparkSession, tables: dict[str, T.StructType],
     return spark.createDataFrame(rows, schema)
 
 
+def require_declared(name: str, found: T.StructType) -> None:
+    """Raise, naming the table, unless it has exactly its declared columns and types."""
+    have, want = ({f.name.lower(): f.dataType for f in schema.fields} for schema in (found, RAW[name]))
+    wrong = sorted(c for c in {*have, *want} if have.get(c) != want.get(c))
+    if wrong:
+        raise ValueError(f"raw table {name} does not match its declared schema: {', '.join(wrong)}")
+
+
 def raw_schema_conformance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Check that each raw table in ``raw_dir`` carries its declared columns and types."""
     found = {name: read_table(spark, raw_dir, name).schema for name in RAW_TABLES}

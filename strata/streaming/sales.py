@@ -11,7 +11,7 @@ from .. import AS_OF
 from ..plans import gold
 from ..plans.gold import FACT_SALES_SQL
 from ..plans.silver import CLEAN_SALES_SQL, clean_sales
-from ..sources.store import TableStore, empty_version
+from ..sources.store import TableStore, Written, empty_version, new_run_id
 from .common import append_to_files, job_folder, raw_stream, run_to_end
 
 
@@ -24,15 +24,30 @@ def stream_silver_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, s
     return append_to_files(clean_sales(lines, as_of), folder, "stream_silver_sales")
 
 
+def _fixed_dimensions(spark: SparkSession, raw_dir: str, as_of: str, store: TableStore, job: str) -> list[Written]:
+    """The product and customer dimensions that a job started with; its first call builds and stores them."""
+    names = [f"{job}/dim_products", f"{job}/dim_customers"]
+    if not store.versions("stream_dimensions", job):
+        star, run = gold.star_schema(spark, raw_dir, as_of), new_run_id()
+        store.publish([store.write("stream_dimensions", name, df, run, publish=False)
+                       for name, df in zip(names, (star.dim_products, star.dim_customers))], run)
+    stored = store.versions("stream_dimensions", job)
+    return [stored["stream_dimensions", name] for name in names]
+
+
 def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Give arriving sales lines the current dimension keys and append them to the fact table."""
+    """Give arriving sales lines the dimension keys and append them to the fact table.
+
+    The dimensions are stored when the job first runs. Later runs use the same ones, whatever
+    has been delivered since, so one key means the same in the whole fact table.
+    """
     store = store or TableStore(spark)
-    star = gold.star_schema(spark, raw_dir, as_of)
     folder = job_folder(store, "fact_sales", raw_dir, file_glob, as_of)
+    products, customers = _fixed_dimensions(spark, raw_dir, as_of, store, folder.rsplit("/", 1)[1])
     lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger), as_of)
-    facts = gold.build_fact_sales(lines, star.dim_products, star.dim_customers,
-                                  product_rows=star.product_rows, customer_rows=star.customer_rows)
+    facts = gold.build_fact_sales(lines, products.read(spark), customers.read(spark),
+                                  product_rows=products.row_count, customer_rows=customers.row_count)
     return append_to_files(facts, folder, "stream_fact_sales")
 
 

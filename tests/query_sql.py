@@ -1,6 +1,6 @@
 """Every query that has reference SQL, with that SQL."""
 
-from strata.plans import bronze, checks, customers, delivery, gold, history, reports, silver, warehouse
+from strata.plans import bronze, checks, customers, delivery, gold, history, reconcile, reports, silver, warehouse
 from strata.streaming import customers as stream_customers
 from strata.streaming import extracts as stream_extracts
 from strata.streaming import sales as stream_sales
@@ -22,6 +22,7 @@ _BY_CONSTANT = [
     (warehouse, ["refresh_warehouse"]),
     (delivery, ["merge_customer_delivery"]),
     (history, ["fact_sales_point_in_time", "gross_margin_by_category_year", "product_version_history"]),
+    (reconcile, ["delivery_change_report", "sales_layer_reconciliation", "late_order_arrivals"]),
     (customers, ["customer_rfm_scores"]),
     (reports, ["sales_by_month", "sales_by_country_year", "sales_by_category", "top_customers_by_revenue",
                "top_products_per_category", "customer_order_summary", "customers_without_orders",

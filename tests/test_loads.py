@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import bronze, warehouse
+from strata.plans import bronze, gold, silver, warehouse
 from strata.schemas import RAW, RAW_TABLES
 from strata.sources.raw import raw_schema_conformance, require_conformance, schema_conformance
 from strata.sources.store import TableStore, new_run_id
@@ -93,8 +93,6 @@ def test_missing_extract_family_loads_empty(spark, sf001, tmp_path):
 
 def test_failed_star_build_keeps_the_published_star(spark, sf001, tmp_path, monkeypatch):
     """A refresh failing while writing the fact publishes none of the new star tables."""
-    from strata.plans import gold
-
     store = fresh_store(spark, tmp_path)
     warehouse.refresh_warehouse(spark, sf001, store=store)
     before = {t: store.path_of("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")}
@@ -110,3 +108,13 @@ def test_failed_star_build_keeps_the_published_star(spark, sf001, tmp_path, monk
         warehouse.refresh_warehouse(spark, sf001, store=TableStore(spark, store.root))
     after = TableStore(spark, store.root)
     assert {t: after.path_of("gold", t) for t in before} == before
+
+
+def test_cleaning_refuses_a_table_that_is_not_as_declared(spark, data_root, tmp_path):
+    """Also when only one table is cleaned, or the star schema is built."""
+    changed = spark.read.parquet(f"{data_root}/sf0.001/crm_sales_details.parquet").withColumn("sls_price", F.lit("7"))
+    changed.write.parquet(str(tmp_path / "crm_sales_details.parquet"))
+    with pytest.raises(ValueError, match="crm_sales_details.*sls_price"):
+        silver.silver_sales(spark, str(tmp_path), store=fresh_store(spark, tmp_path))
+    with pytest.raises(ValueError, match="crm_sales_details.*sls_price"):
+        gold.star_schema(spark, str(tmp_path)).sales

@@ -1,9 +1,11 @@
 """Streaming jobs equal their batch rules whatever the arrival order, and restarts neither lose nor repeat."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from strata import testing
 from strata.plans import silver
@@ -137,3 +139,22 @@ def test_read_errors_are_not_taken_for_missing_tables(spark, tmp_path):
     assert store.path_of("layer", "other") is None
     with pytest.raises(Exception, match="(?i)parquet"):
         store.path_of("layer", "table")
+
+
+def test_fact_stream_keeps_its_dimensions(spark, data_root, tmp_path):
+    """Customers delivered after the first run would shift the keys; later lines still get the keys of that run."""
+    raw = tmp_path / "raw"
+    shutil.copytree(os.path.join(data_root, "sf0.001"), raw)
+    first = spark.read.parquet(f"{raw}/crm_cust_info.parquet").where("cst_id IS NOT NULL").agg({"cst_id": "min"}).first()[0]
+    store = TableStore(spark, str(tmp_path / "wh"))
+    before = sales.stream_fact_sales(spark, str(raw), store=store)
+    keys = {r.customer_key for r in before.select("customer_key").distinct().collect()}
+
+    customers_now = spark.read.parquet(f"{raw}/crm_cust_info.parquet")
+    earlier = customers_now.where(f"cst_id = {first}").withColumn("cst_id", F.lit(first - 1).cast("long"))
+    customers_now.unionByName(earlier).coalesce(1).write.parquet(str(tmp_path / "new"))
+    os.replace(next((tmp_path / "new").glob("part-*.parquet")), raw / "crm_cust_info.parquet")
+    again = sales.stream_fact_sales(spark, str(raw), store=TableStore(spark, store.root))
+    assert {r.customer_key for r in again.select("customer_key").distinct().collect()} == keys
+    stored = store.versions("stream_dimensions", next(iter(os.listdir(tmp_path / "wh" / "stream_dimensions"))))
+    assert all(w.read(spark).where(f"customer_id = {first - 1}").count() == 0 for w in stored.values() if "customer" in w.path)
