@@ -1,8 +1,9 @@
 """Ordered operators: newest row per key, validity intervals and gap-free surrogate keys.
 
-None of them gathers a key's rows in one task. The newest row per key is an
-aggregate with a map-side partial step, and the other two range-partition on the
-full sort order, so a key holding a third of all rows spreads over many tasks.
+None of them gathers a large key's rows in one task. The newest row per key is an
+aggregate with a map-side partial step. Surrogate keys, and the intervals of keys with very
+many versions, range-partition on the full sort order, so a key holding a third of all rows
+spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
+from .joins import HOT_KEY_ROWS, bounded_broadcast
 
 _BUCKET = "_range_bucket"
 _POS = "_range_pos"
@@ -42,17 +44,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str) -> DataFrame
 
     Remaining ties go to the row whose other columns, in table order, sort first
     ascending with NULL first, so the winner does not depend on partitioning.
-    Planned as a min over a struct, which Spark pre-aggregates before the shuffle.
+    Planned as a min over a struct, which Spark pre-aggregates before the shuffle; it holds
+    each column once, besides the rank of ``newest``.
     """
-    cols = df.columns
+    others = [c for c in df.columns if c not in keys and c != newest]
     rank = F.struct(
         F.col(newest).isNull().alias("_null_last"),
         _descending_key(df, newest).alias("_newest_first"),
-        *[F.col(c) for c in cols if c not in keys and c != newest],
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
+        *others, newest,
     )
     best = df.groupBy(*keys).agg(F.min(rank).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    return best.select(*[c if c in keys else F.col(f"_best.{c}") for c in df.columns])
 
 
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:
@@ -103,11 +105,31 @@ def assign_surrogate_keys(df: DataFrame, name: str, order: Sequence[str | Column
     return keyed.select((F.col("_offset") + F.col(_POS) + 1).alias(name), *cols)
 
 
-def close_intervals(df: DataFrame, key: str, start: str, tie_break: Sequence[str], end_out: str) -> DataFrame:
+def close_intervals(df: DataFrame, key: str, start: str, tie_break: Sequence[str], end_out: str,
+                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """End date = next version's start minus one day, among rows sharing ``key``.
 
     Versions are ordered by ``start`` (NULL first) then ``tie_break``; NULL keys form
     one group. The last version, or one followed by a NULL start, gets NULL.
+    Rows are shuffled once, by key. Only the keys with more than ``hot_rows`` versions, which
+    a count finds first, are spread over range partitions instead.
+    """
+    counts = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_hn"))
+    hot = materialize(counts.where(F.col("_hn") > hot_rows).select("_hk"))
+    any_hot = bool(hot.take(1))
+    is_hot = F.col(key).eqNullSafe(F.col("_hk"))
+    ordinary = df.join(bounded_broadcast(hot), is_hot, "left_anti") if any_hot else df
+    versions = Window.partitionBy(key).orderBy(*_order_columns([start, *tie_break]))
+    closed = ordinary.select(*df.columns, F.date_sub(F.lead(start).over(versions).cast("date"), 1).alias(end_out))
+    if not any_hot:
+        return closed
+    large = df.join(bounded_broadcast(hot), is_hot, "left_semi")
+    return closed.unionByName(_close_by_range(large, key, start, tie_break, end_out))
+
+
+def _close_by_range(df: DataFrame, key: str, start: str, tie_break: Sequence[str], end_out: str) -> DataFrame:
+    """``close_intervals`` for keys with very many versions.
+
     The next row is looked up within each range partition; a partition's last row
     reads the first row of the next partition, a table of one row per partition.
     """

@@ -56,9 +56,11 @@ def test_surrogate_keys_stable_under_partitioning(spark):
     assert a == b
 
 
-def test_close_intervals_matches_lead(spark):
+@pytest.mark.parametrize("hot_rows", [windows.HOT_KEY_ROWS, 50, 0])
+def test_close_intervals_matches_lead(spark, hot_rows):
+    """With no key, the largest keys, or all keys spread over range partitions."""
     df = spark.createDataFrame(sample_rows(3), SCHEMA).repartition(5)
-    got = windows.close_intervals(df, key="k", start="d", tie_break=["id", "s", "v"], end_out="end")
+    got = windows.close_intervals(df, key="k", start="d", tie_break=["id", "s", "v"], end_out="end", hot_rows=hot_rows)
     buckets = windows.stage_by_range(df, ["k", "d", "id", "s", "v"]).select("_range_bucket").distinct().count()
     assert buckets > 8
     w = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ["d", "id", "s", "v"]])
@@ -141,3 +143,9 @@ def test_rank_within_groups_matches_row_number(spark):
     w = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ["d", "id", "s", "v"]])
     want = df.withColumn("rn", F.row_number().over(w))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_ordinary_keys_are_shuffled_once(spark):
+    rows = spark.range(1000).selectExpr("id % 100 AS k", "date_add(DATE '2024-01-01', CAST(id AS INT)) AS d", "id")
+    plan = windows.close_intervals(rows, "k", "d", ["id"], "end")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(k") == 1 == plan.count("Exchange")
