@@ -119,14 +119,14 @@ PARSED_RAW_CTES_SQL = ",\n".join(
     f"{t} AS (SELECT * EXCLUDE (source_file, source_line) FROM ({extract.parsed_extract_sql(t)}) p)"
     for t in RAW_TABLES)
 
-_SILVER_NAMES = {
+SILVER_NAMES = {
     "crm_cust_info": "silver_customers", "crm_prd_info": "silver_products", "crm_sales_details": "silver_sales",
     "erp_loc_a101": "silver_locations", "erp_cust_az12": "silver_demographics", "erp_px_cat_g1v2": "silver_categories",
 }
 
 TABLE_SIZES_SQL = "\nUNION ALL\n".join(
     [f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES]
-    + [f"SELECT 'silver', '{t}', count(*) FROM {_SILVER_NAMES[t]}" for t in RAW_TABLES]
+    + [f"SELECT 'silver', '{t}', count(*) FROM {SILVER_NAMES[t]}" for t in RAW_TABLES]
     + [f"SELECT 'gold', '{v}', count(*) FROM {v}" for v in ("dim_customers", "dim_products", "fact_sales")]
 )
 
@@ -134,4 +134,4 @@ REFRESH_WAREHOUSE_SQL = f"WITH {PARSED_RAW_CTES_SQL},\n{STAR_CTES_SQL}\n{TABLE_S
 
 # Rows written per cleaned table (the load report without its timings).
 LOAD_SILVER_COUNTS_SQL = f"WITH {silver.CLEANED_CTES_SQL}\n" + "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM {_SILVER_NAMES[t]}" for t in RAW_TABLES)
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM {SILVER_NAMES[t]}" for t in RAW_TABLES)

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import gold, published, warehouse
+from strata.plans import gold, partial, published, warehouse
 from strata.schemas import RAW_TABLES
 from strata.sources import extract
 from strata.sources.store import TableStore, new_run_id
@@ -117,3 +117,20 @@ def test_restoring_takes_back_one_refresh(spark, small, tmp_path):
 def test_the_raw_load_scans_the_lines_once(spark, small):
     plan = extract.classify_all(extract.read_extract_lines(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_a_partial_delivery_applied_twice_changes_nothing(spark, small, tmp_path):
+    own, lines = TableStore(spark, str(tmp_path)), extract.read_extract_lines(spark, small)
+    warehouse.refresh_from_raw_tables(spark, small, store=own)
+    keys = [("bronze", "crm_cust_info"), *(("silver", t) for t in RAW_TABLES), *FINAL]
+    report = partial.apply_partial_delivery(spark, lines, store=own).collect()
+    first = content(own.snapshot(), keys)
+    assert {(r.layer, r.table_name): r.rows_after for r in report} == {k: len(first[k]) for k in keys[1:]}
+    again = partial.apply_partial_delivery(spark, lines, store=own).collect()
+    assert content(own.snapshot(), keys) == first and all(r.rows_before == r.rows_after for r in again)
+
+
+def test_delivered_rows_replace_their_key(spark):
+    stored = spark.createDataFrame([("A ", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
+    found = partial.replace_keys(stored, spark.createDataFrame([("a", 9), ("c", 8), (None, 7)], "k string, v int"), "k")
+    assert sorted(map(tuple, found.collect()), key=repr) == [("a", 9), ("b", 3), ("c", 8), (None, 4)]
