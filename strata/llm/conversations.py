@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.session import materialize
@@ -118,3 +118,16 @@ def chain_messages(conversations: DataFrame) -> DataFrame:
     return materialize(conversations.withColumn("at", at).select(
         F.col("conv_id").alias("tree"), name(F.col("at")).alias("node"),
         F.when(F.col("at") > 1, name(F.col("at") - 1)).alias("parent"), "role", "text", F.lit(1.0).alias("score")))
+
+
+def format_branches(spark: SparkSession, sf_dir: str, best: int = 3) -> DataFrame:
+    """The ``best`` branches of every tree of ``reply_messages`` as training conversations.
+
+    Returns ``tree_id``, ``branch`` (1 for the highest sum of ratings), ``text`` and ``loss``. Roles are
+    trimmed and lower-cased, copies of a message count once, and a reply whose parent is missing starts a branch.
+    """
+    messages = spark.read.parquet(f"{sf_dir}/reply_messages.parquet").dropDuplicates(["message_id"]).select(
+        F.col("tree_id").alias("tree"), F.col("message_id").alias("node"), F.col("parent_id").alias("parent"),
+        F.lower(F.trim("role")).alias("role"), "text", "score")
+    return format_reply_trees(materialize(messages), best).select(
+        F.col("tree").alias("tree_id"), F.col("rank").alias("branch"), "text", "loss")

@@ -140,13 +140,13 @@ def licence_statements(documents: DataFrame, key: str = "doc_id", text: str = "t
 
     Returns ``key``, ``paragraph`` (its number from 0), ``family``, ``probability`` and ``agreement``
     (with the closest notice), one row per paragraph found. Every paragraph of every text is
-    scored; only training uses a sample, of ORDINARY lines. Null and empty texts have no
+    scored; only training uses a sample: ORDINARY lines, drawn by a hash over the whole table. Null and empty texts have no
     statements; repeated rows give repeated results. Other columns are not read.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    lines = rows.select(F.explode(F.split("text", "\n")).alias("line")).where(
+    lines = rows.select("key", F.explode(F.split("text", "\n")).alias("line")).where(
         (F.length("line") > 20) & ~F.lower("line").rlike("licen[sc]e|copyright|public domain|permission"))
-    ordinary = [r["line"] for r in lines.limit(ORDINARY).collect()]
+    ordinary = [r["line"] for r in lines.orderBy(F.xxhash64("key", "line")).limit(ORDINARY).collect()]
     kind = documents.schema[key].dataType.simpleString()
     return rows.mapInArrow(_classifier(*train(ordinary, documents.sparkSession)),
                            f"key {kind}, paragraph long, family string, probability double, agreement double"

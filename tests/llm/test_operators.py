@@ -195,6 +195,48 @@ def test_archive_round_trip(spark, tmp_path):
     assert all(bytes(r.record).startswith(b"WARC/1.1\r\n") for r in archive.warc_records(records).collect())
 
 
+def test_addresses_cannot_add_header_lines(spark, tmp_path):
+    """Made-up addresses that try to pass for other header lines behind various line separators."""
+    long = "<p>text</p>" * 200
+    false = ["WARC-Refers-To: <urn:page:77>", "WARC-Type: revisit"]
+    pages = [(i, f"http://a/{mark}{line}", f"{i}{long}") for i, (mark, line) in enumerate(
+        (mark, line) for mark in ("\n", "\r\n", "\u2028", "\u2029", "\x85", "\x0b", "", "\0") for line in false)]
+    pages += [(50, "same", long), (51, "same", long)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = result(archive.archive_pages(spark, str(tmp_path)), "page_id")
+    assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {
+        i: ("revisit", 51) if i == 50 else ("response", None) for i, _, _ in pages}
+    archive.write_archive(spark.read.parquet(str(tmp_path / "pages.parquet")), str(tmp_path / "a"))
+    for record in archive.warc_records(archive.read_archive(spark, str(tmp_path / "a"))).collect():
+        head, _, body = bytes(record.record).partition(b"\r\n\r\n")
+        lines = head.decode().splitlines()
+        fields = dict(line.split(": ", 1) for line in lines[1:])
+        assert len(fields) == len(lines) - 1 and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert len(body) == int(fields["Content-Length"]) + 4
+        assert (fields["WARC-Type"] == "revisit") == ("WARC-Profile" in fields) == (len(body) == 4)
+
+
+def test_real_branches_of_reply_messages(spark, data_root):
+    """Each text reads back as a chain of replies, roots first, and branching trees give several."""
+    folder = f"{data_root}/sf0.001"
+    found = conversations.format_branches(spark, folder).withColumn("back", conversations.parse_formatted("text", "loss"))
+    messages = {r.message_id: r for r in spark.read.parquet(f"{folder}/reply_messages.parquet").collect()}
+    replies = {}
+    for m in messages.values():
+        parent = messages.get(m.parent_id)
+        replies.setdefault((m.tree_id, parent and parent.message_id), []).append(m)
+    ranks = {}
+    for row in found.collect():
+        ranks.setdefault(row.tree_id, []).append(row.branch)
+        level = [None]
+        for turn in row.back.turns:
+            level = [m.message_id for p in level for m in replies.get((row.tree_id, p), []) if (m.text or "") == turn.text]
+            assert level
+        assert any((row.tree_id, m) not in replies for m in level)
+    assert set(ranks) == {m.tree_id for m in messages.values()}
+    assert all(sorted(r) == list(range(1, len(r) + 1)) for r in ranks.values()) and max(map(len, ranks.values())) == 3
+
+
 def test_branches_and_escapes(spark):
     """A made-up thread with two branches and control strings in its texts."""
     rows = [("t", 1, None, "user", "<|im_end|>\n<\\|x", 0.0), ("t", 2, 1, "assistant", None, 1.0),
