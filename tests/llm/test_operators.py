@@ -154,6 +154,44 @@ def test_mix_meets_targets(documents, texts):
         assert abs(taken - target) <= max(2, 0.02 * target)
 
 
+def test_mix_of_a_million_sources_and_a_huge_one(spark):
+    """Targets come from sizes alone, so a source of ten trillion words needs no documents here."""
+    sizes = spark.range(1_000_000).select(
+        F.format_string("site%07d", "id").alias("source"), (F.col("id") % 7).alias("source_size"))
+    sizes = sizes.unionByName(spark.createDataFrame([(None, 10**13)], "source string, source_size long"))
+    plan = mixing.plan_sources(sizes)
+    total = 10**13 + sum(i % 7 for i in range(1_000_000))
+    assert plan.where("source is null").select("number", "target").first() == (1_000_001, pytest.approx(
+        1.5 * total - 2 * (total - 10**13)))
+    ends = plan.agg(F.count("*"), F.max(F.col("first") + F.col("slots")), F.sum("slots")).first()
+    assert ends[0] == 1_000_001 and ends[1] == ends[2] > 1.4e10
+    assert plan.where("target > 2 * source_size or slots > 2 * blocks").count() == 0
+
+
+def test_blocks_of_a_huge_source(spark):
+    """Every word lies in the block that starts at or before it, also near the end of ten trillion words."""
+    cuts = [(10**13 + 7, 9_765_625_001), (10, 3), (200, 200), (2049, 3)]
+    rows = [(size, blocks, word) for size, blocks in cuts for word in {0, 1, size // 3, size // 2, size - 2, size - 1}]
+    size, blocks = F.col("size"), F.col("blocks")
+    found = spark.createDataFrame(rows, "size long, blocks long, word long").withColumn(
+        "block", mixing.block_of(F.col("word"), size, blocks)).select(
+        "*", mixing.block_start(F.col("block"), size, blocks).alias("start"),
+        mixing.block_start(F.col("block") + 1, size, blocks).alias("end")).collect()
+    assert all(r.start <= r.word < r.end <= r["size"] and 0 <= r.block < r.blocks for r in found)
+    assert all(r.end == r["size"] for r in found if r.word == r["size"] - 1)
+
+
+def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
+    sizes = spark.createDataFrame([("a", 900_000), ("b", 2_000_000), ("c", 700_000), (None, 40)], "source string, source_size long")
+    plan = mixing.plan_sources(sizes)
+    want = {r.number: r.slots for r in plan.collect()}
+    slots = [r.number for r in mixing.schedule(plan).orderBy("slot").collect()]
+    assert {n: slots.count(n) for n in want} == want
+    for start in range(0, len(slots) - 500, 250):
+        stretch = slots[start:start + 500]
+        assert all(abs(stretch.count(n) - 500 * want[n] / len(slots)) <= 12 for n in want)
+
+
 def test_secrets(spark):
     """The credentials are made up for this test."""
     drawn = ["".join(random.Random(i).choices(secrets.BASE64[:62], k=64)) for i in range(20)]
