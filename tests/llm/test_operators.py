@@ -348,10 +348,31 @@ def test_words_of_good_documents_speak_for_others(spark):
 
 
 def test_licences(spark):
-    rows = [(1, prose(1, 40) + "\nReleased under the MIT License.\n" + prose(2, 9)), (2, None), (3, ""),
-            (4, "Licensed under the Apache License, Version 2.0."), (5, "The licence of the bar was renewed."), (6, prose(3, 50))]
-    found = licences.licence_statements(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {(r.doc_id, r.paragraph, r.family) for r in found.collect()} == {(1, 1, "MIT"), (4, 0, "Apache-2.0")}
+    """The statements use phrases, wrapping and comments that the classifier wasn't trained on."""
+    free = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+            "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    stated = [
+        (prose(1, 40) + "\nReleased under the MIT License.\n" + prose(2, 9), [(0, "MIT")]),
+        (prose(1, 90) + "\n\nReleased under the MIT License.", [(1, "MIT")]),
+        ("Licensed under the Apache License, Version 2.0.", [(0, "Apache-2.0")]),
+        (free, [(0, "GPL-3.0")]),
+        ("# " + free.replace("\n", "\n# ").replace("version 3", "version 2") + "\n#\n# " + prose(4, 30), [(0, "GPL-2.0")]),
+        ("This is licensed under the GNU General Public License, version 2 or later.", [(0, "GPL-2.0")]),
+        ("/*\n * SPDX-License-Identifier: MIT\n */\nint main() { return 0; }", [(0, "MIT")]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", [(0, "GPL-2.0")]),
+        ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0",
+         [(0, "EPL-2.0")]),
+        ("Use of this module is governed by the BSD 3-Clause License.", [(0, "BSD")]),
+        ("Code: released under the MIT License.\nTexts: licensed under CC BY-SA 4.0.", [(0, "CC-BY-SA"), (0, "MIT")]),
+        ("from " * 60 + "\nLicensed under CC BY-NC 4.0.", [(0, "CC-BY-NC")]),
+    ]
+    silent = [None, "", "\n\n", prose(3, 50), "The licence of the bar was renewed.", "The MIT License is the subject of this essay.",
+              "This software is licensed under the Acme Commercial License, version 3.", "Copyright 2020 Jane. All rights reserved.",
+              "Our general public license plate registry, version 3, opened today."]
+    texts = [text for text, _ in stated] + silent
+    found = licences.licence_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = [sorted((r.paragraph, r.family) for r in found if r.doc_id == i) for i in range(len(texts))]
+    assert got == [want for _, want in stated] + [[]] * len(silent)
 
 
 def test_empty_tables(spark, documents):
