@@ -70,23 +70,24 @@ def exact_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "tex
         done = done.unionByName(parts.where("left = 1"))
 
     named = rows.select("row", "key", "text_sha256").join(done.select("row", "length", "name"), "row")
-    groups = named.groupBy("length", "name").agg(
-        F.max(F.struct("key", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # Stored, so that the rows of a very large group can be dealt to several tasks of the join.
+    groups = materialize(named.groupBy("length", "name").agg(
+        F.max(F.struct("key", "row")).alias("keep"), F.count("*").alias("group_size")))
     return named.join(groups, ["length", "name"]).select(
         F.col("key").alias(key), F.col("keep.key").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
 
 
-def drop_exact_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+def drop_exact_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one document of each group of exact copies, with all its columns."""
-    found = materialize(exact_duplicates(documents, key))
+    found = materialize(exact_duplicates(documents, key, text))
     once = found.where("kept").select(key)
     kept = without(documents, found.where("not kept").join(once, key, "left_anti"), key)
     again = found.groupBy(key).count().where("count > 1").select(key)
     if not again.take(1):
         return kept
     # Some keys repeat: among their rows only those with equal texts are copies.
-    repeated = kept.join(again, key, "left_semi").withColumn("_body", ascii_lower(F.coalesce("text", F.lit(""))))
+    repeated = kept.join(again, key, "left_semi").withColumn("_body", ascii_lower(F.coalesce(text, F.lit(""))))
     return kept.join(again, key, "left_anti").unionByName(repeated.dropDuplicates([key, "_body"]).drop("_body"))
 
 

@@ -207,7 +207,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     rows = rows.drop("keys").join(found, F.col("id") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "id"))
-    least = rows.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("least"))
+    # Stored, so that the rows of a very large component can be dealt to several tasks of the join.
+    least = materialize(rows.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("least")))
     return (rows.join(least, "component", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("key")))
             .select(F.col("key").alias(key), "n_shingles", "component_id",
