@@ -101,18 +101,59 @@ def lookup_attributes(df: DataFrame, on: str, lookup: DataFrame, lookup_key: str
     return joined.drop("_lk")
 
 
+# Largest number of keys that one join spreads, and of keys that are tracked to find them.
+FREQUENT_KEYS, TRACKED_KEYS = 1_000, 16_384
+
+
+def frequent_keys(df: DataFrame, key: Column, hot_rows: int = HOT_KEY_ROWS) -> dict:
+    """The keys (NULL included) that hold more than ``hot_rows`` rows, with their approximate counts.
+
+    One pass over the key column with a sketch of fixed size per partition. A key that the sketch misses is merely not spread.
+    """
+    found = df.select(key.alias("k")).agg(F.expr(f"approx_top_k(k, {FREQUENT_KEYS}, {TRACKED_KEYS})").alias("top")).first().top
+    return {x["item"]: x["count"] for x in found or [] if x["count"] > hot_rows}
+
+
+def join_dimension(fact: DataFrame, fact_key: str, side: DataFrame, side_key: str, how: str = "left",
+                   side_rows: int | None = None, counted: tuple[DataFrame, Column] | None = None,
+                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join ``side`` to the fact rows on ``fact_key = side_key`` (``left`` or ``inner``), whatever rows one key holds.
+
+    A side that is too large to broadcast is shuffled with the fact. Fact rows of a frequent key, and those without a
+    key, are then dealt over as many salts as their number needs, and the few side rows of such keys are repeated
+    once per salt. A row's salt follows from its values, so a task that runs again deals it the same way. ``counted``
+    gives rows and a key column to count instead of the fact's own, for a fact that is costly to compute or a stream.
+    """
+    marked = bounded_broadcast(side, side_rows)
+    if marked is not side:
+        return fact.join(marked, F.col(fact_key) == F.col(side_key), how)
+    frequent = frequent_keys(*(counted or (fact, F.col(fact_key))), hot_rows)
+    if not frequent:
+        return fact.join(side, F.col(fact_key) == F.col(side_key), how)
+    salts, keys = -(-max(frequent.values()) // hot_rows), [k for k in frequent if k is not None]
+    spread = F.col(fact_key).isNull() | F.col(fact_key).isin(keys)
+    salted = fact.withColumn("_salt", F.when(spread, F.pmod(F.xxhash64(*fact.columns), F.lit(salts))).otherwise(0).cast("int"))
+    repeated = side.withColumn("_side_salt", F.explode(
+        F.when(F.col(side_key).isin(keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    on = (F.col(fact_key) == F.col(side_key)) & (F.col("_salt") == F.col("_side_salt"))
+    return salted.join(repeated, on, how).drop("_salt", "_side_salt")
+
+
 def resolve_surrogate_key(fact: DataFrame, natural: str | Column, dim: DataFrame, dim_natural: str,
-                          surrogate: str, dim_rows: int | None = None, text_key: bool = False) -> DataFrame:
+                          surrogate: str, dim_rows: int | None = None, text_key: bool = False,
+                          counted: DataFrame | None = None) -> DataFrame:
     """Left-join a dimension's surrogate key onto the fact by its natural key.
 
     A miss keeps the fact row with a NULL key; several matches give several rows.
-    ``text_key`` matches ignoring letter case and trailing spaces.
+    ``text_key`` matches ignoring letter case and trailing spaces. Frequent keys are looked for in
+    ``counted``, rows that have the natural key too, if it is given (``join_dimension``).
     """
     nat = F.col(natural) if isinstance(natural, str) else natural
     dk = match_key(F.col(dim_natural)) if text_key else F.col(dim_natural)
     fk = match_key(nat) if text_key else nat
     side = dim.where(F.col(dim_natural).isNotNull()).select(dk.alias("_dk"), F.col(surrogate))
-    joined = fact.withColumn("_fk", fk).join(bounded_broadcast(side, dim_rows), F.col("_fk") == F.col("_dk"), "left")
+    joined = join_dimension(fact.withColumn("_fk", fk), "_fk", side, "_dk", side_rows=dim_rows,
+                            counted=(counted, fk) if counted is not None else None)
     return joined.drop("_fk", "_dk")
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import AS_OF
 from ..functions import codes
@@ -55,12 +56,18 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
-                     product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
-    """Sales lines with the current product's and the customer's surrogate keys."""
+                     product_rows: int | None = None, customer_rows: int | None = None,
+                     counted: DataFrame | None = None) -> DataFrame:
+    """Sales lines with the current product's and the customer's surrogate keys.
+
+    Frequent products and customers are looked for in ``counted``, by default the lines themselves; a stream of
+    lines needs stored ones for that.
+    """
+    counted = sales if counted is None else counted
     fact = joins.resolve_surrogate_key(sales, "sls_prd_key", dim_products, "product_number", "product_key",
-                                       dim_rows=product_rows, text_key=True)
+                                       dim_rows=product_rows, text_key=True, counted=counted)
     fact = joins.resolve_surrogate_key(fact, "sls_cust_id", dim_customers, "customer_id", "customer_key",
-                                       dim_rows=customer_rows)
+                                       dim_rows=customer_rows, counted=counted)
     named = cleanse.rename_columns(fact, {
         "order_number": "sls_order_num", "product_key": "product_key", "customer_key": "customer_key",
         "order_date": "sls_order_dt", "ship_date": "sls_ship_dt", "due_date": "sls_due_dt",
@@ -141,13 +148,13 @@ class Star:
 
     def with_customers(self, cols: list[str], how: str = "left") -> DataFrame:
         """Fact rows joined to customer attributes on the surrogate key."""
-        side = self.dim_customers.select("customer_key", *cols)
-        return self.fact_sales.join(joins.bounded_broadcast(side, self.customer_rows), "customer_key", how)
+        side = self.dim_customers.select(F.col("customer_key").alias("_side_key"), *cols)
+        return joins.join_dimension(self.fact_sales, "customer_key", side, "_side_key", how, self.customer_rows).drop("_side_key")
 
     def with_products(self, cols: list[str], how: str = "left") -> DataFrame:
         """Fact rows joined to product attributes on the surrogate key."""
-        side = self.dim_products.select("product_key", *cols)
-        return self.fact_sales.join(joins.bounded_broadcast(side, self.product_rows), "product_key", how)
+        side = self.dim_products.select(F.col("product_key").alias("_side_key"), *cols)
+        return joins.join_dimension(self.fact_sales, "product_key", side, "_side_key", how, self.product_rows).drop("_side_key")
 
 
 class PublishedStar(Star):

@@ -1,6 +1,9 @@
 """With broadcasting ruled out, the star schema still equals its SQL (the large-dimension path)."""
 
+from pyspark.sql import functions as F
+
 from strata import testing
+from strata.operators import joins
 from strata.plans import gold, history, silver
 from strata.schemas import RAW_TABLES
 
@@ -25,3 +28,23 @@ def test_star_without_broadcast(spark, sf001):
         for key in ("spark.strata.broadcastLimitBytes", "spark.sql.autoBroadcastJoinThreshold",
                     "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
+
+
+def test_frequent_keys_are_spread_in_shuffle_joins(spark):
+    """No join partition gathers the rows of a frequent key or those without one; the rows are those of a plain join."""
+    fact = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, F.lit(None)).when(F.col("id") % 4 < 3, 7)
+                                    .otherwise(F.col("id")).cast("long").alias("key"))
+    side = spark.range(0, 4000, 3).select(F.col("id").alias("of")).union(spark.createDataFrame([(7,), (7,)], "of long"))
+    spark.conf.set("spark.strata.broadcastLimitBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for how in ("left", "inner"):
+            joined = joins.join_dimension(fact, "key", side, "of", how, hot_rows=100)
+            want = fact.join(side, F.col("key") == F.col("of"), how)
+            assert sorted(map(str, joined.collect())) == sorted(map(str, want.collect()))
+            parts = joined.groupBy(F.spark_partition_id()).count()
+            assert parts.agg(F.max("count")).first()[0] < 0.3 * joined.count()
+    finally:
+        for key in ("spark.strata.broadcastLimitBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"):
+            spark.conf.unset(key)
