@@ -129,9 +129,9 @@ def category_revenue_yoy(spark: SparkSession, raw_dir: str, as_of: str = AS_OF)
 def sales_rollup_country_category(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Revenue by country and category with country subtotals and a grand total."""
     star = star_schema(spark, raw_dir, as_of)
-    rows = star.with_customers(["country"]).join(
-        joins.bounded_broadcast(star.dim_products.select("product_key", "category"), star.product_rows),
-        "product_key", "left")
+    categories = star.dim_products.select(F.col("product_key").alias("_product"), "category")
+    rows = joins.join_dimension(star.with_customers(["country"]), "product_key", categories, "_product",
+                                side_rows=star.product_rows, counted=(star.fact_sales, F.col("product_key")))
     gid = F.grouping_id()
     level = F.when(gid == 0, "country_category").when(gid == 1, "country").otherwise("total")
     out = rows.rollup("country", "category").agg(level.alias("level"), _lines(), _total_sales())
