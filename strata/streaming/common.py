@@ -28,6 +28,20 @@ def _table_is_folder(spark: SparkSession, path: str) -> bool:
     return bool(files) and not any(f.rstrip("/").endswith("/" + name) for f in files)
 
 
+def _source(spark: SparkSession, source_dir: str, table: str, file_glob: str | None) -> tuple[str, str]:
+    """The folder that a table's files arrive in, and the pattern of their names."""
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    if file_glob is None and _table_is_folder(spark, path):
+        return path, "*.parquet"
+    return source_dir, file_glob or f"{table}.parquet"
+
+
+def arrived(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None) -> DataFrame:
+    """The rows that ``raw_stream`` would find now, as an ordinary table."""
+    source, glob = _source(spark, source_dir, table, file_glob)
+    return spark.read.schema(RAW[table]).option("pathGlobFilter", glob).parquet(source)
+
+
 def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None, schema: StructType | None = None) -> DataFrame:
     """A table read as a stream with its declared schema (a raw table's unless ``schema`` is given).
@@ -36,11 +50,7 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     among the folder's files) or a folder of parts; ``file_glob`` instead picks the
     arriving files of ``source_dir`` by name.
     """
-    path = f"{source_dir.rstrip('/')}/{table}.parquet"
-    if file_glob is None and _table_is_folder(spark, path):
-        source, glob = path, "*.parquet"
-    else:
-        source, glob = source_dir, file_glob or f"{table}.parquet"
+    source, glob = _source(spark, source_dir, table, file_glob)
     reader = spark.readStream.schema(schema or RAW[table]).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -12,7 +12,7 @@ from ..plans import gold
 from ..plans.gold import FACT_SALES_SQL
 from ..plans.silver import CLEAN_SALES_SQL, clean_sales
 from ..sources.store import TableStore, Written, empty_version, new_run_id
-from .common import append_to_files, job_folder, raw_stream, run_to_end
+from .common import append_to_files, arrived, job_folder, raw_stream, run_to_end
 
 
 def stream_silver_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,
@@ -47,7 +47,8 @@ def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, sto
     products, customers = _fixed_dimensions(spark, raw_dir, as_of, store, folder.rsplit("/", 1)[1])
     lines = clean_sales(raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger), as_of)
     facts = gold.build_fact_sales(lines, products.read(spark), customers.read(spark),
-                                  product_rows=products.row_count, customer_rows=customers.row_count)
+                                  product_rows=products.row_count, customer_rows=customers.row_count,
+                                  counted=arrived(spark, raw_dir, "crm_sales_details", file_glob))
     return append_to_files(facts, folder, "stream_fact_sales")
 
 
