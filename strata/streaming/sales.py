@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF
+from ..operators.joins import bounded_broadcast
 from ..plans import gold
 from ..plans.gold import FACT_SALES_SQL
 from ..plans.silver import CLEAN_SALES_SQL, clean_sales
+from ..session import materialize
 from ..sources.store import TableStore, Written, empty_version, new_run_id
 from .common import append_to_files, arrived, job_folder, raw_stream, run_to_end
 
@@ -52,18 +54,43 @@ def stream_fact_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, sto
     return append_to_files(facts, folder, "stream_fact_sales")
 
 
+def _unseen(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct lines of ``batch`` that ``known`` doesn't hold; NULLs equal each other.
+
+    ``known`` is read but moves only where the batch is too large to broadcast the hashes of its lines.
+    """
+    digest = F.xxhash64(*batch.columns)
+    arriving = bounded_broadcast(materialize(batch.select(digest.alias("_line")).distinct()))
+    return batch.subtract(known.join(arriving, digest == F.col("_line"), "left_semi"))
+
+
 def stream_dedup_sales_lines(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
                              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each first-seen raw sales line (all nine columns compared) to a deduplicated table.
 
-    The set of lines already seen is streaming state kept in the checkpoint, so a
-    repeat arriving much later is still dropped and a restart neither loses nor
-    repeats lines.
+    The table itself tells which lines have been seen, so no streaming state is kept and a repeat arriving
+    much later is still dropped. Each micro-batch adds one part, compared with the parts before it: a batch
+    that is replayed after a restart replaces its own part and neither loses nor repeats lines.
     """
     store = store or TableStore(spark)
     folder = job_folder(store, "dedup_sales_lines", raw_dir, file_glob)
+    layer, table = "dedup_sales_lines", folder.rsplit("/", 1)[1]
     lines = raw_stream(spark, raw_dir, "crm_sales_details", file_glob, max_files_per_trigger)
-    return append_to_files(lines.dropDuplicates(), folder, "stream_dedup_sales_lines")
+
+    def stored(before: str | None = None) -> DataFrame | None:
+        parts = [w.path for (_, name), w in store.versions(layer, table).items()
+                 if w.row_count and (before is None or name < before)]
+        return spark.read.schema(lines.schema).parquet(*parts) if parts else None
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        part = f"{table}/{epoch:012d}"
+        known = stored(before=part)
+        store.write(layer, part, batch.distinct() if known is None else _unseen(batch, known), new_run_id())
+
+    run_to_end(lines.writeStream.queryName("stream_dedup_sales_lines").option("checkpointLocation", f"{folder}/_seen")
+               .foreachBatch(append).trigger(availableNow=True).start())
+    found = stored()
+    return spark.createDataFrame([], lines.schema) if found is None else found
 
 
 def stream_daily_sales_totals(spark: SparkSession, raw_dir: str, as_of: str = AS_OF, store: TableStore | None = None,

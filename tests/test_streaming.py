@@ -89,6 +89,20 @@ def test_restart_picks_up_new_files_only(spark, sf001, tmp_path):
     assert same_rows(fact, silver.cleaned(spark, sf001, "crm_sales_details"))
 
 
+def test_dedup_stream_keeps_no_state_and_replaces_a_replayed_batch(spark, sales_dir, tmp_path):
+    """Lines seen are looked up in the table itself; a batch whose commit was lost runs again without repeating lines."""
+    store = TableStore(spark, str(tmp_path / "wh"))
+    run = lambda: sales.stream_dedup_sales_lines(spark, sales_dir, store=store, file_glob="*.parquet", max_files_per_trigger=2)
+    first = run().count()
+    assert not list((tmp_path / "wh").rglob("state"))
+    commits = next((tmp_path / "wh").rglob("commits"))
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    again = run()
+    assert again.count() == again.distinct().count() == first
+
+
 def test_stream_reads_a_table_folder(spark, sf001, tmp_path):
     """A raw table stored as a folder of parts streams like a single-file table."""
     raw_dir = tmp_path / "raw"
