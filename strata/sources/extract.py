@@ -203,11 +203,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     staged = materialize(raw)
     splits = staged.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_path", "_block", "_first",
-                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    # The name is taken from the path once per split and stored, so no filter on it is worked out per line.
+    offsets = materialize(splits.select("_path", "_block", "_first", F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
     numbered = staged.join(offsets, ["_path", "_block"])
     return numbered.select(
-        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        "file_name",
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         "line",
     )

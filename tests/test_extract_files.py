@@ -42,3 +42,13 @@ def test_ingest_csv_equals_parsing_the_lines(spark, sf001, tmp_path):
     assert sorted(map(tuple, parsed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     want_rejects = extract_rejects(delivered).where("file_name LIKE 'source_crm/cust_info%'")
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, want_rejects.collect()))
+
+
+def test_file_names_are_not_worked_out_per_line(spark, tmp_path):
+    """A filter on the file name compares stored names; it doesn't search every line's path."""
+    (tmp_path / "source_crm").mkdir()
+    (tmp_path / "source_crm" / "cust_info.csv").write_text("cst_id\n1\n")
+    lines = read_text_lines(spark, str(tmp_path)).where("startswith(file_name, 'source_crm/')")
+    assert "regexp_extract" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [
+        ("source_crm/cust_info.csv", 1, "cst_id"), ("source_crm/cust_info.csv", 2, "1")]
