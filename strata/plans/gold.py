@@ -151,6 +151,17 @@ class Star:
         side = self.dim_customers.select(F.col("customer_key").alias("_side_key"), *cols)
         return joins.join_dimension(self.fact_sales, "customer_key", side, "_side_key", how, self.customer_rows).drop("_side_key")
 
+    def sales_per_customer(self, cols: list[str], by: dict[str, F.Column] | None = None, how: str = "left") -> DataFrame:
+        """``line_count`` and ``total_sales`` per customer and value of ``by``, with customer attributes.
+
+        Lines are added up before the customers are joined, so only one row per customer and value moves.
+        """
+        totals = self.fact_sales.groupBy("customer_key", *[c.alias(n) for n, c in (by or {}).items()]).agg(
+            F.count(F.lit(1)).alias("line_count"), F.sum("sales_amount").alias("total_sales"))
+        side = self.dim_customers.select(F.col("customer_key").alias("_side_key"), *cols)
+        marked = joins.bounded_broadcast(side, self.customer_rows)
+        return totals.join(marked, F.col("customer_key") == F.col("_side_key"), how).drop("_side_key")
+
     def with_products(self, cols: list[str], how: str = "left") -> DataFrame:
         """Fact rows joined to product attributes on the surrogate key."""
         side = self.dim_products.select(F.col("product_key").alias("_side_key"), *cols)

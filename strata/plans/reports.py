@@ -27,6 +27,11 @@ def _lines() -> F.Column:
     return F.count(F.lit(1)).alias("line_count")
 
 
+def _added_up() -> list[F.Column]:
+    """Lines and revenue of rows that already hold sums of them."""
+    return [F.sum("line_count").alias("line_count"), F.sum("total_sales").alias("total_sales")]
+
+
 def _dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("order_date").isNotNull())
 
@@ -42,10 +47,9 @@ def sales_by_month(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> Dat
 
 def sales_by_country_year(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Revenue and buying customers per customer country and order year."""
-    rows = star_schema(spark, raw_dir, as_of).with_customers(["customer_id", "country"])
-    return rows.groupBy("country", F.year("order_date").alias("order_year")).agg(
-        F.count_distinct("customer_id").alias("buyers"), _lines(), _total_sales(),
-    )
+    rows = star_schema(spark, raw_dir, as_of).sales_per_customer(
+        ["customer_id", "country"], {"order_year": F.year("order_date")})
+    return rows.groupBy("country", "order_year").agg(F.count_distinct("customer_id").alias("buyers"), *_added_up())
 
 
 def sales_by_category(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -140,11 +144,11 @@ def sales_rollup_country_category(spark: SparkSession, raw_dir: str, as_of: str
 
 def gender_marital_sales_cube(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Revenue by gender and marital status with every subtotal and the grand total."""
-    rows = star_schema(spark, raw_dir, as_of).with_customers(["gender", "marital_status"], how="inner")
+    rows = star_schema(spark, raw_dir, as_of).sales_per_customer(["gender", "marital_status"], how="inner")
     gid = F.grouping_id()
     level = (F.when(gid == 0, "gender_marital").when(gid == 1, "gender").when(gid == 2, "marital")
              .otherwise("total"))
-    out = rows.cube("gender", "marital_status").agg(level.alias("level"), _lines(), _total_sales())
+    out = rows.cube("gender", "marital_status").agg(level.alias("level"), *_added_up())
     return out.select("level", "gender", "marital_status", "line_count", "total_sales")
 
 
@@ -164,13 +168,13 @@ AGE_BANDS = [(0, "under 30"), (30, "30-39"), (40, "40-49"), (50, "50-59"), (60,
 
 def customer_age_band_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Buying customers, lines and revenue by customer age band at the load date."""
-    rows = star_schema(spark, raw_dir, as_of).with_customers(["customer_id", "birthdate"])
+    rows = star_schema(spark, raw_dir, as_of).sales_per_customer(["customer_id", "birthdate"])
     age = completed_years(F.col("birthdate"), as_of_date(as_of))
     band = F.when(F.col("birthdate").isNull(), "unknown")
     for low, label in reversed(AGE_BANDS):
         band = band.when(age >= low, label)
     return rows.groupBy(band.otherwise("unknown").alias("age_band")).agg(
-        F.count_distinct("customer_id").alias("buyers"), _lines(), _total_sales())
+        F.count_distinct("customer_id").alias("buyers"), *_added_up())
 
 
 def order_totals(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
