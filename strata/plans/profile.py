@@ -58,7 +58,7 @@ def approx_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_country(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Estimated distinct buying customers per customer country."""
-    rows = star_schema(spark, raw_dir, as_of).with_customers(["customer_id", "country"], how="inner")
+    rows = star_schema(spark, raw_dir, as_of).sales_per_customer(["customer_id", "country"], how="inner")
     return rows.groupBy("country").agg(estimated_distinct(F.col("customer_id")).alias("buyers"))
 
 

@@ -2,11 +2,11 @@
 
 import pytest
 
-from strata.plans import reports
+from strata.plans import profile, reports
 
 
 @pytest.mark.parametrize("report", [reports.sales_by_country_year, reports.gender_marital_sales_cube,
-                                    reports.customer_age_band_sales])
+                                    reports.customer_age_band_sales, profile.approx_distinct_customers_by_country])
 def test_lines_are_added_up_before_customers_are_joined(spark, sf001, report):
     plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [customer_key" in plan.split("Join", 1)[1]
