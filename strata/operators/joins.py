@@ -50,6 +50,20 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None, limit_bytes: int |
 HOT_KEY_ROWS = 100_000
 
 
+# Rows that one task groups at a time when nearly every row is a group of its own.
+GROUPED_ROWS = 1_000_000
+
+
+def deal_by_key(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Deal rows over tasks by ``keys``, about ``GROUPED_ROWS`` each, before they are grouped by keys that seldom repeat.
+
+    Adding up per partition first saves nothing for such keys, but holds a group for every row of a file split in memory.
+    A grouping by ``keys`` needs no further shuffle. ``rows`` is the row count if known; else it is counted.
+    """
+    tasks = -(-(df.count() if rows is None else rows) // GROUPED_ROWS)
+    return df.repartition(tasks, *keys) if tasks > 1 else df
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``, with hot right-side keys split.

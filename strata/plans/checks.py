@@ -112,7 +112,7 @@ def sales_repair_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
 def repeated_sales_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw sales lines delivered more than once, identical in every column, with their copies."""
     raw = read_raw(spark, raw_dir, "crm_sales_details")
-    return quality.key_violations(raw, raw.columns, report_null="repeated", count_name="copies")
+    return quality.key_violations(joins.deal_by_key(raw, raw.columns), raw.columns, report_null="repeated", count_name="copies")
 
 
 # --- ERP ---------------------------------------------------------------------

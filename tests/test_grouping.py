@@ -2,7 +2,8 @@
 
 import pytest
 
-from strata.plans import profile, reports
+from strata.operators import joins
+from strata.plans import checks, profile, reports
 
 
 @pytest.mark.parametrize("report", [reports.sales_by_country_year, reports.gender_marital_sales_cube,
@@ -10,3 +11,13 @@ from strata.plans import profile, reports
 def test_lines_are_added_up_before_customers_are_joined(spark, sf001, report):
     plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [customer_key" in plan.split("Join", 1)[1]
+
+
+@pytest.mark.parametrize("query", [
+    checks.repeated_sales_lines])
+def test_rows_are_dealt_before_keys_that_seldom_repeat_are_grouped(spark, sf001, query, monkeypatch):
+    want = sorted(map(str, query(spark, sf001).collect()))
+    monkeypatch.setattr(joins, "GROUPED_ROWS", 1_000)
+    dealt = query(spark, sf001)
+    assert "RepartitionByExpression" in dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, dealt.collect())) == want
