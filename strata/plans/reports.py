@@ -180,7 +180,8 @@ def customer_age_band_sales(spark: SparkSession, raw_dir: str, as_of: str = AS_O
 def order_totals(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """One row per sales order: lines, units, revenue, order date and customers."""
     fact = star_schema(spark, raw_dir, as_of).fact_sales
-    return fact.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+    lines = joins.deal_by_key(fact.where(F.col("order_number").isNotNull()), ["order_number", "customer_key"], fact.count())
+    return lines.groupBy("order_number").agg(
         _lines(), F.sum("quantity").alias("total_quantity"), _total_sales(),
         F.min("order_date").alias("order_date"), F.count_distinct("customer_key").alias("customer_count"),
     )

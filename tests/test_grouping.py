@@ -14,7 +14,7 @@ def test_lines_are_added_up_before_customers_are_joined(spark, sf001, report):
 
 
 @pytest.mark.parametrize("query", [
-    checks.repeated_sales_lines])
+    checks.repeated_sales_lines, reports.order_totals])
 def test_rows_are_dealt_before_keys_that_seldom_repeat_are_grouped(spark, sf001, query, monkeypatch):
     want = sorted(map(str, query(spark, sf001).collect()))
     monkeypatch.setattr(joins, "GROUPED_ROWS", 1_000)
