@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import AS_OF
 from ..functions.dates import as_of_date
-from ..operators import windows
+from ..operators import joins, windows
 from ..session import materialize
 from .gold import star_schema, star_sql
 
@@ -21,7 +21,8 @@ def rfm_measures(fact: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
     Buying customers have at least one dated row; frequency and value count all their rows.
     """
-    per = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+    lines = joins.deal_by_key(fact.where(F.col("customer_key").isNotNull()), ["customer_key", "order_number"], fact.count())
+    per = lines.groupBy("customer_key").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_number").alias("frequency"),
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("monetary"),
@@ -39,7 +40,7 @@ def quintile_score(df: DataFrame, name: str, order: list, n: F.Column) -> DataFr
 
 def customer_rfm_scores(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Every buying customer scored 1 to 5 on recency, frequency and monetary value (5 is best)."""
-    measures = rfm_measures(star_schema(spark, raw_dir, as_of).fact_sales, as_of)
+    measures = materialize(rfm_measures(star_schema(spark, raw_dir, as_of).fact_sales, as_of))
     n = measures.agg(F.count(F.lit(1))).scalar()
     scored = quintile_score(measures, "r_score", [-F.col("recency_days"), "customer_key"], n)
     scored = quintile_score(scored, "f_score", ["frequency", "customer_key"], n)

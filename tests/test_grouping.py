@@ -3,7 +3,7 @@
 import pytest
 
 from strata.operators import joins
-from strata.plans import checks, profile, reports
+from strata.plans import checks, customers, gold, profile, reports
 
 
 @pytest.mark.parametrize("report", [reports.sales_by_country_year, reports.gender_marital_sales_cube,
@@ -14,7 +14,8 @@ def test_lines_are_added_up_before_customers_are_joined(spark, sf001, report):
 
 
 @pytest.mark.parametrize("query", [
-    checks.repeated_sales_lines, reports.order_totals])
+    checks.repeated_sales_lines, reports.order_totals,
+    lambda spark, folder: customers.rfm_measures(gold.star_schema(spark, folder).fact_sales)])
 def test_rows_are_dealt_before_keys_that_seldom_repeat_are_grouped(spark, sf001, query, monkeypatch):
     want = sorted(map(str, query(spark, sf001).collect()))
     monkeypatch.setattr(joins, "GROUPED_ROWS", 1_000)
