@@ -118,22 +118,27 @@ def lookup_attributes(df: DataFrame, on: str, lookup: DataFrame, lookup_key: str
 # Largest number of keys that one join spreads, and of keys that are tracked to find them.
 FREQUENT_KEYS, TRACKED_KEYS = 1_000, 16_384
 
+# Fact rows that one task of a shuffle join takes at most, frequent keys aside.
+JOINED_ROWS = 1_000_000
 
-def frequent_keys(df: DataFrame, key: Column, hot_rows: int = HOT_KEY_ROWS) -> dict:
-    """The keys (NULL included) that hold more than ``hot_rows`` rows, with their approximate counts.
+
+def frequent_keys(df: DataFrame, key: Column, hot_rows: int = HOT_KEY_ROWS) -> tuple[int, dict]:
+    """The number of rows, and the keys (NULL included) that hold more than ``hot_rows`` of them, with approximate counts.
 
     One pass over the key column with a sketch of fixed size per partition. A key that the sketch misses is merely not spread.
     """
-    found = df.select(key.alias("k")).agg(F.expr(f"approx_top_k(k, {FREQUENT_KEYS}, {TRACKED_KEYS})").alias("top")).first().top
-    return {x["item"]: x["count"] for x in found or [] if x["count"] > hot_rows}
+    found = df.select(key.alias("k")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(k, {FREQUENT_KEYS}, {TRACKED_KEYS})").alias("top")).first()
+    return found.rows, {x["item"]: x["count"] for x in found.top or [] if x["count"] > hot_rows}
 
 
 def join_dimension(fact: DataFrame, fact_key: str, side: DataFrame, side_key: str, how: str = "left",
                    side_rows: int | None = None, counted: tuple[DataFrame, Column] | None = None,
-                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   hot_rows: int = HOT_KEY_ROWS, task_rows: int = JOINED_ROWS) -> DataFrame:
     """Join ``side`` to the fact rows on ``fact_key = side_key`` (``left`` or ``inner``), whatever rows one key holds.
 
-    A side that is too large to broadcast is shuffled with the fact. Fact rows of a frequent key, and those without a
+    A side that is too large to broadcast is shuffled with the fact, over more tasks than the session's usual number
+    where these would get over ``task_rows`` fact rows each. Fact rows of a frequent key, and those without a
     key, are then dealt over as many salts as their number needs, and the few side rows of such keys are repeated
     once per salt. A row's salt follows from its values, so a task that runs again deals it the same way. ``counted``
     gives rows and a key column to count instead of the fact's own, for a fact that is costly to compute or a stream.
@@ -141,16 +146,19 @@ def join_dimension(fact: DataFrame, fact_key: str, side: DataFrame, side_key: st
     marked = bounded_broadcast(side, side_rows)
     if marked is not side:
         return fact.join(marked, F.col(fact_key) == F.col(side_key), how)
-    frequent = frequent_keys(*(counted or (fact, F.col(fact_key))), hot_rows)
+    rows, frequent = frequent_keys(*(counted or (fact, F.col(fact_key))), hot_rows)
+    tasks = -(-rows // task_rows)
+    enough = tasks <= int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deal = lambda df, *keys: df if enough else df.repartition(tasks, *keys)
     if not frequent:
-        return fact.join(side, F.col(fact_key) == F.col(side_key), how)
+        return deal(fact, fact_key).join(deal(side, side_key), F.col(fact_key) == F.col(side_key), how)
     salts, keys = -(-max(frequent.values()) // hot_rows), [k for k in frequent if k is not None]
     spread = F.col(fact_key).isNull() | F.col(fact_key).isin(keys)
     salted = fact.withColumn("_salt", F.when(spread, F.pmod(F.xxhash64(*fact.columns), F.lit(salts))).otherwise(0).cast("int"))
     repeated = side.withColumn("_side_salt", F.explode(
         F.when(F.col(side_key).isin(keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     on = (F.col(fact_key) == F.col(side_key)) & (F.col("_salt") == F.col("_side_salt"))
-    return salted.join(repeated, on, how).drop("_salt", "_side_salt")
+    return deal(salted, fact_key, "_salt").join(deal(repeated, side_key, "_side_salt"), on, how).drop("_salt", "_side_salt")
 
 
 def resolve_surrogate_key(fact: DataFrame, natural: str | Column, dim: DataFrame, dim_natural: str,

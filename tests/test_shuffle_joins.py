@@ -48,3 +48,24 @@ def test_frequent_keys_are_spread_in_shuffle_joins(spark):
     finally:
         for key in ("spark.strata.broadcastLimitBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"):
             spark.conf.unset(key)
+
+
+def test_large_shuffle_joins_use_more_tasks(spark):
+    """However few shuffle partitions a session has, no join task takes many more fact rows than it may; rows stay the same."""
+    fact = spark.range(40_000).select("id", (F.col("id") % 3001).alias("key"))
+    with_frequent = fact.withColumn("key", F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("key")))
+    side = spark.range(0, 3001, 2).select(F.col("id").alias("of"))
+    spark.conf.set("spark.strata.broadcastLimitBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (fact, with_frequent):
+            joined = joins.join_dimension(rows, "key", side, "of", hot_rows=100, task_rows=1000)
+            parts = joined.groupBy(F.spark_partition_id()).count()
+            assert parts.agg(F.max("count")).first()[0] < 3000
+            assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+            want = rows.join(side, F.col("key") == F.col("of"), "left")
+            assert sorted(map(str, joined.collect())) == sorted(map(str, want.collect()))
+    finally:
+        for key in ("spark.strata.broadcastLimitBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"):
+            spark.conf.unset(key)
