@@ -159,6 +159,7 @@ def test_fact_stream_keeps_its_dimensions(spark, data_root, tmp_path):
     """Customers delivered after the first run would shift the keys; later lines still get the keys of that run."""
     raw = tmp_path / "raw"
     shutil.copytree(os.path.join(data_root, "sf0.001"), raw)
+    raw.chmod(0o755)  # the copy of a read-only folder is read-only too
     first = spark.read.parquet(f"{raw}/crm_cust_info.parquet").where("cst_id IS NOT NULL").agg({"cst_id": "min"}).first()[0]
     store = TableStore(spark, str(tmp_path / "wh"))
     before = sales.stream_fact_sales(spark, str(raw), store=store)
