@@ -35,15 +35,49 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else BROADCAST_LIMIT_BYTES
 
 
+def measured_bytes(df: DataFrame, rows: int) -> int:
+    """In-memory size of ``rows`` rows as ``estimated_row_bytes`` has it, but with each string at its real length."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    fixed = T.StructType([f for f in df.schema.fields if f.name not in text])
+    length = sum((F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c in text), F.lit(16 * len(text)))
+    return rows * estimated_row_bytes(fixed) + (df.agg(F.sum(length)).first()[0] or 0 if text else 0)
+
+
 def bounded_broadcast(df: DataFrame, rows: int | None = None, limit_bytes: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if its measured size fits the limit.
 
     ``rows`` is the side's row count when already known; otherwise it is counted,
-    so pass a materialised or cheap side.
+    so pass a materialised or cheap side. Strings are measured only where that can decide.
     """
     limit = limit_bytes if limit_bytes is not None else broadcast_limit(df)
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n * estimated_row_bytes(df.schema) <= limit else df
+    least = n * estimated_row_bytes(T.StructType([f for f in df.schema.fields if not isinstance(f.dataType, T.StringType)]))
+    fits = n * estimated_row_bytes(df.schema) <= limit or (least <= limit and measured_bytes(df, n) <= limit)
+    return F.broadcast(df) if fits else df
+
+
+def without_keys(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` isn't in ``keys``, a stored table of one column; NULL is in no table.
+
+    Keys that are too many to broadcast are first told by a bit map of their hashes, which always fits the limit.
+    Rows whose bit isn't set match no key and stay where they are; only the others are shuffled and compared.
+    ``df`` is read twice then.
+    """
+    name = keys.columns[0]
+    marked = bounded_broadcast(keys)
+    if marked is not keys:
+        return df.join(marked, key == F.col(name), "left_anti")
+    words = max(1, broadcast_limit(df) // estimated_row_bytes(T.StructType().add("word", "long").add("mask", "long")))
+
+    def bit(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(64 * words))
+
+    bits = F.broadcast(materialize(
+        keys.select(bit(F.col(name)).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(_bit % 64 AS int)))").alias("_mask"))))
+    possible = (F.shiftright(bit(key), 6) == F.col("_word")) & (F.getbit("_mask", bit(key) % 64) == 1)
+    compared = df.join(bits, possible, "left_semi").join(keys, key == F.col(name), "left_anti")
+    return df.join(bits, possible, "left_anti").unionByName(compared)
 
 
 # Right-side rows per salted task above which a join key counts as hot.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import AS_OF
 from ..functions.text import match_key
-from ..operators.joins import bounded_broadcast
+from ..operators.joins import without_keys
 from ..schemas import RAW_TABLES
 from ..session import materialize
 from ..sources import extract
@@ -26,11 +26,11 @@ REPLACED_BY = {"crm_prd_info": "prd_key", "crm_sales_details": "sls_order_num",
 def replace_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """``stored`` with all rows of each delivered key replaced; keys compare ignoring letter case and trailing spaces.
 
-    Delivered rows without a key are left out. The stored table moves only where the delivered keys are too many to broadcast.
+    Delivered rows without a key are left out. Of the stored table, only rows that may have a delivered key move.
     """
     delivered = delivered.where(F.col(key).isNotNull())
-    keys = bounded_broadcast(materialize(delivered.select(match_key(F.col(key)).alias("_dk")).distinct()))
-    return stored.join(keys, match_key(F.col(key)) == F.col("_dk"), "left_anti").unionByName(delivered)
+    keys = materialize(delivered.select(match_key(F.col(key)).alias("_dk")).distinct())
+    return without_keys(stored, match_key(F.col(key)), keys).unionByName(delivered)
 
 
 def apply_partial_delivery(spark: SparkSession, lines: DataFrame, as_of: str = AS_OF,

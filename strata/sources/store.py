@@ -124,7 +124,7 @@ class TableStore:
         return f"{self.root}/_published/{name}"
 
     def write(self, layer: str, table: str, df: DataFrame, run_id: str, publish: bool = True) -> Written:
-        """Write a complete new version of ``layer.table`` and publish it; count rows while writing.
+        """Write a complete new version of ``layer.table``, closely compressed, and publish it; count rows while writing.
 
         Any failure raises with the table's name and publishes nothing. With
         ``publish=False`` the version is only staged; ``publish`` makes it current,
@@ -134,7 +134,8 @@ class TableStore:
         obs = Observation(f"{layer}.{table}.{run_id}")
         started = time.monotonic()
         try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+            counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            counted.write.mode("errorifexists").parquet(path, compression="zstd")
             rows = int(obs.get["rows"])
         except Exception as exc:
             raise RuntimeError(f"load of {layer}.{table} failed: {exc}") from exc

@@ -4,8 +4,21 @@ from pyspark.sql import functions as F
 
 from strata import testing
 from strata.operators import joins
-from strata.plans import gold, history, silver
+from strata.plans import gold, history, partial, silver
 from strata.schemas import RAW_TABLES
+from strata.session import materialize
+
+
+def shuffled_rows(df):
+    """Rows that the exchanges of an executed query without adaptive planning have written."""
+    df._jdf.queryExecution().executedPlan().executeCollect()
+    todo, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
 
 
 def test_star_without_broadcast(spark, sf001):
@@ -69,3 +82,30 @@ def test_large_shuffle_joins_use_more_tasks(spark):
     finally:
         for key in ("spark.strata.broadcastLimitBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"):
             spark.conf.unset(key)
+
+
+def test_replacing_keys_moves_only_rows_that_may_match(spark):
+    """With too many delivered keys to broadcast, stored rows of other keys aren't shuffled; the rows are those of a plain join."""
+    stored = materialize(spark.range(20_000).select(
+        F.when(F.col("id") % 50 > 0, F.concat(F.lit("SO"), F.col("id"))).alias("k"), "id"))
+    delivered = materialize(spark.range(19_000, 22_000).select(F.concat(F.lit("so"), F.col("id"), F.lit(" ")).alias("k"), -F.col("id")))
+    spark.conf.set("spark.strata.broadcastLimitBytes", "60000")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        replaced = partial.replace_keys(stored, delivered.toDF("k", "id"), "k")
+        want = [(k, i) for k, i in stored.collect() if k is None or i < 19_000] + list(map(tuple, delivered.collect()))
+        assert sorted(map(tuple, replaced.collect()), key=repr) == sorted(map(tuple, want), key=repr)
+        assert shuffled_rows(replaced) < 7000
+    finally:
+        for key in ("spark.strata.broadcastLimitBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"):
+            spark.conf.unset(key)
+
+
+def test_short_strings_are_measured_before_a_side_is_shuffled(spark):
+    """A side is broadcast when its real strings fit the limit, and never when they don't."""
+    side = spark.range(1000).select("id", F.col("id").cast("string").alias("name"))
+    wide = side.withColumn("name", F.repeat(F.lit("x"), 100))
+    assert joins.bounded_broadcast(side, limit_bytes=50_000) is not side
+    assert joins.bounded_broadcast(wide, limit_bytes=50_000) is wide
+    assert joins.bounded_broadcast(side, limit_bytes=30_000) is side
